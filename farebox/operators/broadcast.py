@@ -1,0 +1,20 @@
+"""Broadcast a join side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast if it has at most ``max_rows`` rows.
+
+    The count stops after ``max_rows + 1`` rows, so the check is cheap even
+    when the side turns out large; a large side is returned unhinted and the
+    planner falls back to a shuffled join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,3 @@
+SELECT topic, count(*)::BIGINT AS messages FROM (
+  SELECT topic FROM trip_messages UNION ALL SELECT topic FROM test_messages
+) GROUP BY topic
