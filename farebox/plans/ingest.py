@@ -159,14 +159,25 @@ class Loader:
         return t.drop("pickup_date") if self.partitioned else t
 
 
+def file_order(file_column: str = "filename") -> F.Column:
+    """Calendar position (year * 12 + month) of a monthly file from its
+    '..._YYYY-MM.csv' name, as an integer that sorts like the calendar."""
+    y = F.regexp_extract(F.col(file_column), r"_(\d{4})-(\d{2})\.", 1).try_cast("int")
+    m = F.regexp_extract(F.col(file_column), r"_(\d{4})-(\d{2})\.", 2).try_cast("int")
+    return y * 12 + m
+
+
 def earliest_file_rows(stamped: DataFrame, key: str = "unique_row_id",
                        file_column: str = "filename") -> DataFrame:
-    """Every row of the earliest file (by name, which is calendar order) that
-    holds each key.  The per-key minimum is aggregated map-side first, so a
-    key repeated across many rows costs one row per task in the shuffle."""
-    first = stamped.groupBy(key).agg(F.min(file_column).alias("_first"))
-    return stamped.join(first, (stamped[key] == first[key])
-                        & (stamped[file_column] == first["_first"]), "left_semi")
+    """Every row of the earliest monthly file that holds each key.
+
+    The per-key minimum is an integer, so it is a hash aggregate combined
+    map-side: a key repeated across many rows costs one row per task in the
+    shuffle."""
+    ordered = stamped.withColumn("_order", file_order(file_column))
+    first = ordered.groupBy(key).agg(F.min("_order").alias("_first"))
+    return (ordered.join(first, (ordered[key] == first[key]) & (ordered["_order"] == first["_first"]),
+                         "left_semi").drop("_order"))
 
 
 def rows_by_file_pattern(loaded: DataFrame, pattern: str = "2020") -> DataFrame:

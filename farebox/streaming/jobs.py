@@ -43,7 +43,7 @@ def decode_trip_messages(messages: DataFrame) -> DataFrame:
     return messages.select("msg_id", *decode(TRIP_FIELDS))
 
 
-def test_events(messages: DataFrame) -> DataFrame:
+def decode_test_events(messages: DataFrame) -> DataFrame:
     """test_data and event_timestamp of every message that is one JSON object."""
     d = messages.select(*decode_test_event())
     return d.filter("parsed").select("test_data", "event_timestamp")
@@ -128,7 +128,7 @@ def run_stream_test_events_copy(spark: SparkSession, root: str) -> DataFrame:
     """Streams the test topic from its earliest offset into an events table."""
     ws = Workspace(spark, "test-events")
     topic = land_topic(Inputs(spark, root).test_messages, ws, "test-topic")
-    return copy_to_table(test_events(topic.read_stream()), ws, "events")
+    return copy_to_table(decode_test_events(topic.read_stream()), ws, "events")
 
 
 def run_tumbling_hit_counts(spark: SparkSession, root: str) -> DataFrame:
