@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from farebox.functions import row_hash_full, row_hash_route
 from farebox.schemas import GREEN, LINEAGE_COMMENTS, YELLOW, Service
-from farebox.sinks.tables import write_table
+from farebox.sources.files import external_table
 from farebox.sources.tables import Inputs
 from farebox.workspace import Workspace
 
@@ -88,20 +88,39 @@ def ensure_table(spark: SparkSession, table: str, path: str, columns,
               f"LOCATION '{path}'")
 
 
-def reload_staging(rows: DataFrame, ws: Workspace, name: str) -> DataFrame:
-    """Replaces the staging table with ``rows`` and returns its stored rows."""
-    return write_table(rows, ws, name)
+def reload_staging(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Empties the staging table and fills it with ``rows``; returns its rows."""
+    rows.write.insertInto(table, overwrite=True)
+    return spark.table(table)
+
+
+# Most partition values a batch may touch for the target to be pruned to
+# them; a batch spanning more reads the whole target (same result).
+MAX_PRUNE_VALUES = 10_000
 
 
 def merge_insert_new(spark: SparkSession, table: str, batch: DataFrame, key: str = "unique_row_id",
-                     prune_on: str | None = None) -> None:
+                     prune_on: str | None = None, touched: DataFrame | None = None) -> None:
     """Appends the batch rows whose ``key`` no stored row has; repeats inside
-    the batch are all appended.  ``prune_on`` names a partition column that
-    equal keys share, so only the partitions the batch touches are read.
+    the batch are all appended.
+
+    ``prune_on`` names a partition column that equal keys share: the target
+    is read only in the partitions the batch touches (a short list taken from
+    the batch rows, or from ``touched``, a cheaper superset of them), so a
+    monthly load reads a few partitions of the history, not all of it.
     """
     target = spark.table(table)
     on = [key] if prune_on is None else [key, prune_on]
     existing = target.select(*on)
+    if prune_on is not None:
+        source = touched if touched is not None else batch
+        values = [r[0] for r in source.select(prune_on).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
+        if len(values) <= MAX_PRUNE_VALUES:
+            present = [v for v in values if v is not None]
+            cond = F.col(prune_on).isin(present) if present else F.lit(False)
+            if len(present) < len(values):
+                cond = cond | F.col(prune_on).isNull()
+            existing = existing.filter(cond)
     new = batch.join(existing, on, "left_anti").select(*target.columns)
     if prune_on is not None:
         # One writer per touched partition, split again by adaptive execution
@@ -113,7 +132,13 @@ def merge_insert_new(spark: SparkSession, table: str, batch: DataFrame, key: str
 # ---------------------------------------------------------------- the monthly load
 
 class Loader:
-    """Cumulative loaded tables of one service in one workspace."""
+    """Cumulative loaded tables of one service in one workspace.
+
+    The target is partitioned by the pickup's month (by its date for the
+    warehouse-style route hash).  Both hashes include the pickup time, so
+    equal ids share a partition and a merge reads only the partitions its
+    batch touches, not the whole history.
+    """
 
     def __init__(self, spark: SparkSession, service: Service, ws: Workspace | None = None,
                  hash_kind: str = "full"):
@@ -122,26 +147,31 @@ class Loader:
         self.hash_kind = hash_kind
         self.ws = ws or Workspace(spark, f"load-{service.name}")
         self.table = self.ws.table(f"{service.name}_tripdata")
-        self.partitioned = hash_kind == "route"
+        self.numeric = hash_kind == "route"
+        if hash_kind == "route":
+            self.partition = ("pickup_date", T.DateType(), "Calendar date of the pickup")
+        else:
+            self.partition = ("pickup_month", T.DateType(), "First day of the pickup's month")
         ensure_table(spark, self.table, self.ws.path(f"{service.name}_tripdata"),
-                     target_columns(service, hash_kind, numeric=self.partitioned),
-                     [("pickup_date", T.DateType(), "Calendar date of the pickup")]
-                     if self.partitioned else None)
+                     target_columns(service, hash_kind, numeric=self.numeric), [self.partition])
+        self.staging = self.ws.table(f"{service.name}_staging")
+        ensure_table(spark, self.staging, self.ws.path(f"{service.name}_staging"),
+                     target_columns(service, hash_kind))
+
+    def _partition_value(self) -> F.Column:
+        day = F.to_date(self.service.pickup)
+        return day if self.partition[0] == "pickup_date" else F.trunc(day, "month")
 
     def _typed(self, stamped: DataFrame) -> DataFrame:
-        cols = target_columns(self.service, self.hash_kind, numeric=self.partitioned)
+        cols = target_columns(self.service, self.hash_kind, numeric=self.numeric)
         out = stamped.select(*[F.col(n).cast(t) for n, t, _ in cols])
-        if self.partitioned:
-            out = out.withColumn("pickup_date", F.to_date(self.service.pickup))
-        return out
+        return out.withColumn(self.partition[0], self._partition_value())
 
     def load_month(self, trips: DataFrame, year: int, month: int) -> None:
         """Loads one monthly file into the target."""
-        staged = reload_staging(stamp_lineage(month_file(trips, self.service, year, month),
-                                              self.service, self.hash_kind),
-                                self.ws, f"{self.service.name}_staging")
-        return merge_insert_new(self.spark, self.table, self._typed(staged),
-                                prune_on="pickup_date" if self.partitioned else None)
+        staged = reload_staging(self.spark, self.staging, stamp_lineage(
+            month_file(trips, self.service, year, month), self.service, self.hash_kind))
+        merge_insert_new(self.spark, self.table, self._typed(staged), prune_on=self.partition[0])
 
     def backfill(self, trips: DataFrame, first: tuple[int, int], last: tuple[int, int]) -> None:
         """Loads every monthly file from ``first`` to ``last`` in one merge, with
@@ -150,13 +180,13 @@ class Loader:
         rows = trips.filter(F.col("source_file").isin(names)).select(
             *self.service.column_names, "source_file")
         stamped = stamp_lineage(rows, self.service, self.hash_kind)
-        return merge_insert_new(self.spark, self.table, self._typed(earliest_file_rows(stamped)),
-                                prune_on="pickup_date" if self.partitioned else None)
+        touched = rows.select(self._partition_value().alias(self.partition[0]))
+        merge_insert_new(self.spark, self.table, self._typed(earliest_file_rows(stamped)),
+                         prune_on=self.partition[0], touched=touched)
 
     def stored(self) -> DataFrame:
         """The loaded table, without the partition column."""
-        t = self.spark.table(self.table)
-        return t.drop("pickup_date") if self.partitioned else t
+        return self.spark.table(self.table).drop(self.partition[0])
 
 
 def file_order(file_column: str = "filename") -> F.Column:
@@ -187,9 +217,16 @@ def rows_by_file_pattern(loaded: DataFrame, pattern: str = "2020") -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over an input folder
 
-def _load_all_months(spark, root, service, hash_kind="full") -> Loader:
-    trips = Inputs(spark, root).trips(service.name)
+def _load_all_months(spark, root, service, hash_kind="full", in_place=False) -> Loader:
+    inputs = Inputs(spark, root)
     loader = Loader(spark, service, hash_kind=hash_kind)
+    if in_place:
+        # The source files are registered as a table where they lie; the
+        # monthly file is a filter on that table, nothing is copied.
+        trips = external_table(spark, loader.ws.table(f"{service.name}_external"),
+                               inputs.path(f"{service.name}_trips"))
+    else:
+        trips = inputs.trips(service.name)
     for y, m in file_months(trips):
         loader.load_month(trips, y, m)
     return loader
@@ -207,7 +244,7 @@ def run_load_month_green(spark: SparkSession, root: str) -> DataFrame:
 
 def run_load_month_route_hash(spark: SparkSession, root: str) -> DataFrame:
     """Warehouse-style loads of every yellow monthly file, keyed by the route hash."""
-    return _load_all_months(spark, root, YELLOW, hash_kind="route").stored()
+    return _load_all_months(spark, root, YELLOW, hash_kind="route", in_place=True).stored()
 
 
 def run_backfill_months(spark: SparkSession, root: str, first=(2019, 1), last=(2021, 12)) -> DataFrame:
