@@ -7,7 +7,7 @@ file of any size is processed by as many tasks as its lines span.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,3 +79,31 @@ def fhv_rows(fields: Column) -> list[Column]:
             v = parse_timestamp(v)
         out.append(v.alias(n))
     return out
+
+
+def read_lines(spark, paths) -> DataFrame:
+    """Raw text files as landed lines: file_name, 1-based line_no and the
+    line's bytes without its line break (invalid bytes kept; a leading
+    byte-order mark is dropped by the reader).
+
+    Lines are numbered inside each input split, then shifted by the line
+    counts of the file's earlier splits (one row per split), so a large
+    file is numbered by many tasks and no task holds a whole file.
+    """
+    raw = (spark.read.option("lineSep", "\n").text(paths)
+           .select(F.col("value").cast("binary").alias("line"),
+                   F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_block"),
+                   F.monotonically_increasing_id().alias("_seq")))
+    raw = raw.withColumn("line", F.when(F.endswith(F.hex("line"), F.lit("0D")),
+                                        F.expr("substring(line, 1, length(line) - 1)"))
+                         .otherwise(F.col("line")))
+    in_block = Window.partitionBy("file_name", "_block").orderBy("_seq")
+    numbered = raw.withColumn("_i", F.row_number().over(in_block))
+    blocks = numbered.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy("file_name").orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    return (numbered.join(offsets, ["file_name", "_block"])
+                    .select("file_name", (F.col("_before") + F.col("_i")).cast("bigint").alias("line_no"),
+                            "line"))

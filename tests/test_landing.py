@@ -52,3 +52,15 @@ def test_tolerant_parse(spark):
     assert rows[6].dropoff_datetime is None and rows[2].sr_flag is None
     assert rows[2].pickup_datetime == dt.datetime(2019, 1, 1, 0, 1)
     assert rows[-2].dropoff_datetime is None and rows[-2].pulocationid is None
+
+
+def test_read_lines_numbers_every_line(spark, tmp_path):
+    # Made-up file content for the test: a byte-order mark, CRLF endings,
+    # a Latin-1 byte and a last line without a line break.
+    data = b"\xef\xbb\xbfh1,h2\r\na,1\r\n\r\nb,\xe9\nc,3"
+    p = tmp_path / "fhv_tripdata_2019-01.csv"
+    p.write_bytes(data)
+    from farebox.sources.landing import read_lines
+    got = [(r.line_no, bytes(r.line)) for r in read_lines(spark, str(p)).orderBy("line_no").collect()]
+    # The reader drops a leading byte-order mark; every other byte is kept.
+    assert got == [(1, b"h1,h2"), (2, b"a,1"), (3, b""), (4, b"b,\xe9"), (5, b"c,3")]
