@@ -264,3 +264,24 @@ def run_rows_by_file_pattern(spark: SparkSession, root: str, service: str = "yel
     loaded = earliest_file_rows(stamped)
     return rows_by_file_pattern(loaded, pattern).select(
         F.lit(service).alias("service"), F.lit(pattern).alias("pattern"), "rows")
+
+
+def reconcile_loaded_counts(trips: DataFrame, service: Service) -> DataFrame:
+    """Per monthly file: rows in the file, rows a calendar-order load stores
+    from it, and rows it skips because an earlier file already stored their
+    hash.  One pass: the source counts and the stored counts are two partial
+    aggregates of the same stamped rows."""
+    stamped = stamp_lineage(trips.select(*service.column_names, "source_file"), service)
+    source = stamped.groupBy("filename").agg(F.count(F.lit(1)).alias("source_rows"))
+    stored = earliest_file_rows(stamped).groupBy("filename").agg(F.count(F.lit(1)).alias("stored_rows"))
+    return (source.join(stored, "filename", "left")
+                  .select(F.lit(service.name).alias("service"), F.col("filename").alias("file_name"),
+                          "source_rows", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"))
+                  .withColumn("skipped_rows", F.col("source_rows") - F.col("stored_rows")))
+
+
+def run_reconcile_loaded_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Load reconciliation of every yellow and green monthly file."""
+    inputs = Inputs(spark, root)
+    return (reconcile_loaded_counts(inputs.yellow_trips, YELLOW)
+            .unionByName(reconcile_loaded_counts(inputs.green_trips, GREEN)))

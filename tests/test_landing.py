@@ -64,3 +64,17 @@ def test_read_lines_numbers_every_line(spark, tmp_path):
     got = [(r.line_no, bytes(r.line)) for r in read_lines(spark, str(p)).orderBy("line_no").collect()]
     # The reader drops a leading byte-order mark; every other byte is kept.
     assert got == [(1, b"h1,h2"), (2, b"a,1"), (3, b""), (4, b"b,\xe9"), (5, b"c,3")]
+
+
+def test_read_lines_across_many_splits(spark, tmp_path):
+    lines = [f"B{i:05d},2019-01-01 00:00:00,,{i % 7},,," for i in range(500)]
+    p = tmp_path / "big.csv"
+    p.write_text("\n".join(lines) + "\n")
+    from farebox.sources.landing import read_lines
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        df = read_lines(spark, str(p))
+        got = [(r.line_no, bytes(r.line).decode()) for r in df.orderBy("line_no").collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i + 1, s) for i, s in enumerate(lines)]
