@@ -110,18 +110,23 @@ def merge_insert_new(spark: SparkSession, table: str, batch: DataFrame, key: str
     monthly load reads a few partitions of the history, not all of it.
     """
     target = spark.table(table)
-    on = [key] if prune_on is None else [key, prune_on]
-    existing = target.select(*on)
-    if prune_on is not None:
-        source = touched if touched is not None else batch
-        values = [r[0] for r in source.select(prune_on).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
-        if len(values) <= MAX_PRUNE_VALUES:
-            present = [v for v in values if v is not None]
-            cond = F.col(prune_on).isin(present) if present else F.lit(False)
-            if len(present) < len(values):
-                cond = cond | F.col(prune_on).isNull()
-            existing = existing.filter(cond)
-    new = batch.join(existing, on, "left_anti").select(*target.columns)
+    if target.isEmpty():
+        # Nothing stored yet: every batch row is new.
+        new = batch.select(*target.columns)
+    else:
+        on = [key] if prune_on is None else [key, prune_on]
+        existing = target.select(*on)
+        if prune_on is not None:
+            source = touched if touched is not None else batch
+            values = [r[0] for r in
+                      source.select(prune_on).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
+            if len(values) <= MAX_PRUNE_VALUES:
+                present = [v for v in values if v is not None]
+                cond = F.col(prune_on).isin(present) if present else F.lit(False)
+                if len(present) < len(values):
+                    cond = cond | F.col(prune_on).isNull()
+                existing = existing.filter(cond)
+        new = batch.join(existing, on, "left_anti").select(*target.columns)
     if prune_on is not None:
         # One writer per touched partition, split again by adaptive execution
         # where a partition is large, so each load adds few, well-sized files.
@@ -155,8 +160,6 @@ class Loader:
         ensure_table(spark, self.table, self.ws.path(f"{service.name}_tripdata"),
                      target_columns(service, hash_kind, numeric=self.numeric), [self.partition])
         self.staging = self.ws.table(f"{service.name}_staging")
-        ensure_table(spark, self.staging, self.ws.path(f"{service.name}_staging"),
-                     target_columns(service, hash_kind))
 
     def _partition_value(self) -> F.Column:
         day = F.to_date(self.service.pickup)
@@ -169,6 +172,8 @@ class Loader:
 
     def load_month(self, trips: DataFrame, year: int, month: int) -> None:
         """Loads one monthly file into the target."""
+        ensure_table(self.spark, self.staging, self.ws.path(f"{self.service.name}_staging"),
+                     target_columns(self.service, self.hash_kind))
         staged = reload_staging(self.spark, self.staging, stamp_lineage(
             month_file(trips, self.service, year, month), self.service, self.hash_kind))
         merge_insert_new(self.spark, self.table, self._typed(staged), prune_on=self.partition[0])
@@ -190,11 +195,10 @@ class Loader:
 
 
 def file_order(file_column: str = "filename") -> F.Column:
-    """Calendar position (year * 12 + month) of a monthly file from its
-    '..._YYYY-MM.csv' name, as an integer that sorts like the calendar."""
-    y = F.regexp_extract(F.col(file_column), r"_(\d{4})-(\d{2})\.", 1).try_cast("int")
-    m = F.regexp_extract(F.col(file_column), r"_(\d{4})-(\d{2})\.", 2).try_cast("int")
-    return y * 12 + m
+    """The month of a '..._YYYY-MM.csv' file name as the integer YYYYMM, which
+    sorts like the calendar."""
+    month = F.regexp_extract(F.col(file_column), r"_(\d{4}-\d{2})\.", 1)
+    return F.replace(month, F.lit("-"), F.lit("")).try_cast("int")
 
 
 def earliest_file_rows(stamped: DataFrame, key: str = "unique_row_id",
