@@ -26,8 +26,8 @@ from farebox.operators.dedup import dedup_first
 from farebox.operators.percentiles import exact_percentiles
 from farebox.operators.ranking import lag_previous, nth_by_rank
 from farebox.operators.zones import join_zone_pair, known_zones
-from farebox.schemas import FHV, GREEN, YELLOW, Service
-from farebox.sinks.tables import materialize, publish_view, write_table
+from farebox.schemas import GREEN, YELLOW, Service
+from farebox.sinks.tables import materialize
 from farebox.sources.tables import Inputs
 from farebox.workspace import Workspace
 
@@ -339,9 +339,3 @@ def run_recent_trips(spark: SparkSession, root: str, as_of=None, days_back: int
     day = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     since = F.date_sub(day, days_back).cast("timestamp_ntz")
     return stg.filter(F.col("pickup_datetime") >= since).select("tripid", "pickup_datetime")
-
-
-__all__ = ["stage_trips", "stage_fhv", "dim_zones", "fact_trips", "dim_fhv_trips",
-           "monthly_zone_revenue", "quarterly_revenue_growth", "monthly_fare_percentiles",
-           "fhv_zone_traveltime_p90", "best_worst_quarter", "second_slowest_destination",
-           "ModelBuild", "publish_view", "write_table"]
