@@ -7,7 +7,7 @@ late-event report shows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.streaming.decode import FULL_TRIP_FIELDS, TRIP_FIELDS, decode, decode_test_event
@@ -77,6 +77,10 @@ def session_streaks(messages: DataFrame, gap: str = "5 minutes",
     its trips with a pickup id."""
     d = messages.select("msg_value", *decode(TRIP_FIELDS)).withColumn(
         "event_time", F.col("lpep_dropoff_datetime"))
+    if not messages.isStreaming:
+        d = d.filter(F.col("event_time").isNotNull())
+        return sessions_of_table(d, ["PULocationID", "DOLocationID"], "event_time", gap,
+                                 "PULocationID", "trip_streak")
     d = _with_end_marker(d, "event_time").filter(F.col("event_time").isNotNull())
     if delay:
         d = d.withWatermark("event_time", delay)
@@ -87,6 +91,47 @@ def session_streaks(messages: DataFrame, gap: str = "5 minutes",
                       "PULocationID", "DOLocationID", "trip_streak")
 
 
+# Length of the time chunks a key's events are split into for batch sessions.
+SESSION_CHUNK_SECONDS = 3600
+
+
+def sessions_of_table(events: DataFrame, keys: list[str], ts: str, gap: str, counted: str,
+                      name: str, chunk_seconds: int = SESSION_CHUNK_SECONDS) -> DataFrame:
+    """Gap sessions per key over a table, with busy keys split across tasks.
+
+    Each key's events are cut into time chunks and sessionised per (key,
+    chunk), so one key holding a large share of the rows is spread over as
+    many tasks as it has chunks.  A chunk's first session continues the
+    previous chunk's last one when the gap between them is at most ``gap``;
+    that is decided on one summary row per (key, chunk).  The result equals
+    ``session_window`` over the whole table: a session runs from its first
+    event to its last event plus the gap.
+    """
+    gap_us = F.expr(f"INTERVAL {gap}")
+    e = events.withColumn("_chunk", F.floor(F.unix_seconds(F.col(ts)) / chunk_seconds))
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(ts)
+    e = e.withColumn("_prev", F.lag(ts).over(in_chunk))
+    e = e.withColumn("_new", F.when(F.col("_prev").isNull() | (F.col(ts) > F.col("_prev") + gap_us), 1)
+                     .otherwise(0))
+    e = e.withColumn("_local", F.sum("_new").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    chunks = e.groupBy(*keys, "_chunk").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"),
+                                            F.max("_local").alias("_n"))
+    by_chunk = Window.partitionBy(*keys).orderBy("_chunk")
+    chunks = chunks.withColumn("_joins", F.when(
+        F.col("_first") <= F.lag("_last").over(by_chunk) + gap_us, 1).otherwise(0))
+    before = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_base", F.coalesce(F.sum(F.col("_n") - F.col("_joins")).over(before),
+                                                   F.lit(0)))
+    c = chunks.select(*[F.col(k).alias(f"_c_{k}") for k in keys], F.col("_chunk").alias("_c_chunk"),
+                      "_base", "_joins")
+    cond = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys] + [F.col("_chunk") == F.col("_c_chunk")]
+    j = e.join(c, cond, "inner").withColumn("_session", F.col("_base") + F.col("_local") - F.col("_joins"))
+    return (j.groupBy(*keys, "_session")
+             .agg(F.min(ts).alias("window_start"), (F.max(ts) + gap_us).alias("window_end"),
+                  F.count(counted).alias(name))
+             .select("window_start", "window_end", *keys, name))
+
+
 def longest_streaks(sessions: DataFrame) -> DataFrame:
     """Every session whose streak equals the longest one, by window start."""
     best = sessions.agg(F.max("trip_streak").alias("_best"))

@@ -118,3 +118,23 @@ def test_late_events_match_a_running_maximum(spark):
     small_blocks = watermark_at_arrival(df, "ts", 5.0, block=3).orderBy("msg_offset").collect()
     one_block = watermark_at_arrival(df, "ts", 5.0).orderBy("msg_offset").collect()
     assert [r.watermark for r in small_blocks] == [r.watermark for r in one_block]
+
+
+def test_chunked_batch_sessions_equal_session_window(spark):
+    from farebox.streaming.jobs import sessions_of_table
+    # Events of one busy pair every 4 minutes across many one-hour chunks,
+    # with breaks, plus a NULL pickup id; made up for the test.
+    base = dt.datetime(2020, 10, 1)
+    minutes = list(range(0, 400, 4)) + [410, 416, 421, 500, 505, 510, 600]
+    rows = [(74, 75, base + dt.timedelta(minutes=m, seconds=(m * 7) % 50)) for m in minutes]
+    rows += [(None, 75, base + dt.timedelta(minutes=m)) for m in (1, 3, 30)]
+    rows += [(74, 75, base + dt.timedelta(minutes=4))]
+    df = spark.createDataFrame(rows, "PULocationID int, DOLocationID int, ts timestamp")
+    got = sessions_of_table(df, ["PULocationID", "DOLocationID"], "ts", "5 minutes",
+                            "PULocationID", "n", chunk_seconds=600)
+    want = (df.groupBy(F.session_window("ts", "5 minutes").alias("s"), "PULocationID", "DOLocationID")
+              .agg(F.count("PULocationID").alias("n"))
+              .select(F.col("s.start").alias("window_start"), F.col("s.end").alias("window_end"),
+                      "PULocationID", "DOLocationID", "n"))
+    key = lambda r: (r[0], r[2] is None, r[2] or 0)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
