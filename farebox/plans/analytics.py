@@ -218,13 +218,13 @@ def run_least_frequent_pickup_zones(spark: SparkSession, root: str) -> DataFrame
 
 
 def run_top_pickup_zones_day(spark: SparkSession, root: str, day="2019-10-18",
-                             threshold: float = 50.0) -> DataFrame:
+                             threshold: float = 20.0) -> DataFrame:
     i = Inputs(spark, root)
     return top_pickup_zones_day(i.green_trips, i.taxi_zones, day, threshold)
 
 
 def run_largest_tip_dropoff(spark: SparkSession, root: str,
-                            pickup_zone: str = "Wilside North") -> DataFrame:
+                            pickup_zone: str = "Quenmoor Park") -> DataFrame:
     i = Inputs(spark, root)
     return largest_tip_dropoff(i.green_trips, i.taxi_zones, pickup_zone)
 

@@ -5,5 +5,5 @@ JOIN taxi_zones z
           THEN TRY_CAST(trim(t.PULocationID) AS BIGINT) END = z.locationid
 WHERE CAST(t.lpep_pickup_datetime AS DATE) = DATE '2019-10-18'
 GROUP BY z.zone
-HAVING sum(t.total_amount) > 50.0
+HAVING sum(t.total_amount) > 20.0
 ORDER BY total_amount DESC, zone
