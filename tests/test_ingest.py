@@ -21,6 +21,7 @@ def _trip(vendor, day, minute, fare, month_file, pu="74", do="75"):
 
 
 def _trips(spark):
+    # Made-up trips for the test, with the dirt of real monthly files.
     jan, feb, mar = (YELLOW.file_name(2019, m) for m in (1, 2, 3))
     rows = [
         _trip("1", 5, 0, 10.0, jan), _trip("1", 5, 0, 10.0, jan),      # repeated inside a file

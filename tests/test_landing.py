@@ -13,6 +13,7 @@ HEADER = (b"dispatching_base_num,pickup_datetime,dropoff_datetime,PUlocationID,D
 
 
 def _lines(spark):
+    # Made-up landed lines for the test, corrupted on purpose.
     a = [
         b"\xef\xbb\xbf" + HEADER,
         b"B00001,2019-01-01 00:01:00,2019-01-01 00:10:00,1,2,,B00001",

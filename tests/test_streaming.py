@@ -16,6 +16,7 @@ from farebox.workspace import Workspace
 
 
 def _messages(spark, values, topic="t"):
+    # Made-up topic messages for the test.
     rows = [(i, topic, 0, i, dt.datetime(2025, 1, 1) + dt.timedelta(milliseconds=i), v)
             for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "msg_id long, topic string, topic_partition int, "
