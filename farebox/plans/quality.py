@@ -8,6 +8,7 @@ result, so no test shuffles the trips more than once.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,7 +160,11 @@ def run_build_all_models(spark: SparkSession, root: str) -> DataFrame:
     """
     b = ModelBuild(spark, root)
     built = b.build_all()
-    write_table(run_quality_checks(b), b.ws, "quality_report")
+    report = write_table(run_quality_checks(b), b.ws, "quality_report")
+    errors = [f"{r.model}.{r.column_name} {r.test}: {r.failures}"
+              for r in report.filter(F.col("status") == "error").collect()]
+    if errors:
+        warnings.warn("data tests of severity error failed: " + "; ".join(errors), stacklevel=2)
     parts = [df.agg(F.count(F.lit(1)).alias("rows"))
                .select(F.lit(name).alias("model"), F.lit(b.kinds[name]).alias("kind"), "rows")
              for name, df in built.items()]
