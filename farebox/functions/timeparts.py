@@ -17,8 +17,9 @@ def _col(c) -> Column:
 
 
 def ts_text(c) -> Column:
-    """A time as 'yyyy-MM-dd HH:mm:ss'."""
-    return F.date_format(_col(c), TIME_TEXT)
+    """A wall-clock time as 'yyyy-MM-dd HH:mm:ss', whatever the session time
+    zone: the text of a ``timestamp_ntz`` without its fraction of a second."""
+    return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def parse_timestamp(c, pattern: str = TIME_TEXT) -> Column:

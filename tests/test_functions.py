@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farebox.functions import (
     duration_hours, duration_seconds, from_epoch_millis, growth_ratio, local_date, money,
     payment_description, row_hash_full, row_hash_route, safe_int, strict_int_text, surrogate_key,
+    ts_text,
 )
 
 
@@ -82,3 +83,20 @@ def test_no_python_udfs_in_plans(spark, sf001):
     plan = analytics.run_describe_green_numeric(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_row_ids_do_not_depend_on_the_session_time_zone(spark):
+    # A wall-clock time inside the spring-forward gap of New York; made up for the test.
+    df = spark.createDataFrame([("1", dt.datetime(2019, 3, 10, 2, 30), dt.datetime(2019, 3, 10, 2, 45),
+                                 "74", "75", 5.0, 1.0)],
+                               "VendorID string, p timestamp_ntz, d timestamp_ntz, PULocationID string, "
+                               "DOLocationID string, fare_amount double, trip_distance double")
+    ids = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            ids.append(df.select(row_hash_full(df, "VendorID", "p", "d"),
+                                 surrogate_key("VendorID", ts_text("p"))).first())
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert ids[0] == ids[1]
