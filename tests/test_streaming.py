@@ -139,3 +139,16 @@ def test_chunked_batch_sessions_equal_session_window(spark):
                       "PULocationID", "DOLocationID", "n"))
     key = lambda r: (r[0], r[2] is None, r[2] or 0)
     assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_upsert_sink_compaction_keeps_the_table(spark):
+    ws = Workspace(spark, "t-compact")
+    sink = UpsertSink(spark, ws.path("u"), ["k"])
+    schema = "k string, n long"
+    sink.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    sink.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    sink.compact()
+    sink.compact()
+    sink.write_batch(spark.createDataFrame([("b", 7), ("c", 1)], schema), 2)
+    sink.write_batch(spark.createDataFrame([("b", 7), ("c", 1)], schema), 2)
+    assert sorted(map(tuple, sink.read().collect())) == [("a", 2), ("b", 7), ("c", 1)]
