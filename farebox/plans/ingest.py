@@ -99,6 +99,14 @@ def reload_staging(spark: SparkSession, table: str, rows: DataFrame) -> DataFram
 MAX_PRUNE_VALUES = 10_000
 
 
+def _is_empty(spark: SparkSession, table: str, partitioned: bool) -> bool:
+    """Whether a table holds no rows; for a partitioned table the catalog's
+    partition list answers without listing any files."""
+    if partitioned:
+        return spark.sql(f"SHOW PARTITIONS {table}").isEmpty()
+    return spark.table(table).isEmpty()
+
+
 def merge_insert_new(spark: SparkSession, table: str, batch: DataFrame, key: str = "unique_row_id",
                      prune_on: str | None = None, touched: DataFrame | None = None) -> None:
     """Appends the batch rows whose ``key`` no stored row has; repeats inside
@@ -110,7 +118,7 @@ def merge_insert_new(spark: SparkSession, table: str, batch: DataFrame, key: str
     monthly load reads a few partitions of the history, not all of it.
     """
     target = spark.table(table)
-    if target.isEmpty():
+    if _is_empty(spark, table, partitioned=prune_on is not None):
         # Nothing stored yet: every batch row is new.
         new = batch.select(*target.columns)
     else:
