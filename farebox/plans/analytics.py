@@ -188,47 +188,57 @@ def describe_numeric(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over an input folder
 
 def run_distance_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Green trips of October 2019 counted in five distance bands."""
     return distance_bands(Inputs(spark, root).green_trips)
 
 
 def run_zero_fare_count(spark: SparkSession, root: str) -> DataFrame:
+    """Yellow trips with a fare of exactly zero."""
     return zero_fare_count(Inputs(spark, root).yellow_trips)
 
 
 def run_distinct_pickup_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct yellow pickup location ids."""
     return distinct_pickup_locations(Inputs(spark, root).yellow_trips)
 
 
 def run_trips_on_local_day(spark: SparkSession, root: str, day="2020-10-15",
                            zone: str | None = None) -> DataFrame:
+    """Yellow trips starting on a day, optionally in a named time zone."""
     return trips_on_local_day(Inputs(spark, root).yellow_trips, day, zone)
 
 
 def run_longest_trip_day(spark: SparkSession, root: str) -> DataFrame:
+    """Of the candidate days, the one with the longest green trip."""
     return longest_trip_day(Inputs(spark, root).green_trips)
 
 
 def run_longest_trips_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The five longest yellow trips in hours."""
     return longest_trips_hours(Inputs(spark, root).yellow_trips)
 
 
 def run_least_frequent_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The five pickup zone names with the fewest yellow trips."""
     i = Inputs(spark, root)
     return least_frequent_pickup_zones(i.yellow_trips, i.taxi_zones)
 
 
 def run_top_pickup_zones_day(spark: SparkSession, root: str, day="2019-10-18",
                              threshold: float = 20.0) -> DataFrame:
+    """Pickup zones whose green trips on one day total more than a threshold."""
     i = Inputs(spark, root)
     return top_pickup_zones_day(i.green_trips, i.taxi_zones, day, threshold)
 
 
 def run_largest_tip_dropoff(spark: SparkSession, root: str,
                             pickup_zone: str = "Quenmoor Park") -> DataFrame:
+    """Drop-off zones of the largest tip on green trips from one pickup zone."""
     i = Inputs(spark, root)
     return largest_tip_dropoff(i.green_trips, i.taxi_zones, pickup_zone)
 
 
 def run_describe_green_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Summary statistics of every numeric green-trip column."""
     green = Inputs(spark, root).green_trips
     return describe_numeric(green)

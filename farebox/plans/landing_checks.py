@@ -51,16 +51,20 @@ def parse_landing_tolerant(lines: DataFrame) -> DataFrame:
 
 
 def run_count_rows_per_file(spark: SparkSession, root: str, expected: int | None = None) -> DataFrame:
+    """Tolerantly parsed data rows of every landed file, and their total."""
     return count_rows_per_file(Inputs(spark, root).landing_lines, expected)
 
 
 def run_find_invalid_utf8(spark: SparkSession, root: str) -> DataFrame:
+    """First line that is not valid UTF-8 in every landed file that has one."""
     return find_invalid_utf8(Inputs(spark, root).landing_lines)
 
 
 def run_find_ragged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines with fewer or more fields than their file's header."""
     return find_ragged_rows(Inputs(spark, root).landing_lines)
 
 
 def run_parse_landing_tolerant(spark: SparkSession, root: str) -> DataFrame:
+    """Typed for-hire rows from every landed file, skipping malformed lines."""
     return parse_landing_tolerant(Inputs(spark, root).landing_lines)

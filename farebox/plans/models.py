@@ -223,42 +223,52 @@ class ModelBuild:
         return self.built[name]
 
     def dim_zones(self) -> DataFrame:
+        """The zone dimension (a table)."""
         return self._model("dim_zones", "table", lambda: dim_zones(self.inputs.taxi_zones))
 
     def stg_green_trips(self) -> DataFrame:
+        """Green staging (a view)."""
         raw = self.raw_green if self.raw_green is not None else self.inputs.green_trips
         return self._model("stg_green_trips", "view",
                            lambda: stage_trips(raw, GREEN, self.test_run))
 
     def stg_yellow_trips(self) -> DataFrame:
+        """Yellow staging (a view)."""
         raw = self.raw_yellow if self.raw_yellow is not None else self.inputs.yellow_trips
         return self._model("stg_yellow_trips", "view",
                            lambda: stage_trips(raw, YELLOW, self.test_run))
 
     def stg_fhv_trips(self) -> DataFrame:
+        """For-hire staging (a view)."""
         return self._model("stg_fhv_trips", "view", lambda: stage_fhv(self.inputs.fhv_trips))
 
     def fact_trips(self) -> DataFrame:
+        """The trip fact (a table)."""
         return self._model("fact_trips", "table", lambda: fact_trips(
             self.stg_green_trips(), self.stg_yellow_trips(), self.dim_zones()))
 
     def dim_fhv_trips(self) -> DataFrame:
+        """For-hire trips with zones (a table)."""
         return self._model("dim_fhv_trips", "table",
                            lambda: dim_fhv_trips(self.stg_fhv_trips(), self.dim_zones()))
 
     def monthly_zone_revenue(self) -> DataFrame:
+        """The revenue mart (a table)."""
         return self._model("monthly_zone_revenue", "table",
                            lambda: monthly_zone_revenue(self.fact_trips()))
 
     def quarterly_revenue_growth(self) -> DataFrame:
+        """Quarterly growth (a table)."""
         return self._model("quarterly_revenue_growth", "table",
                            lambda: quarterly_revenue_growth(self.fact_trips()))
 
     def monthly_fare_percentiles(self) -> DataFrame:
+        """Fare percentiles (a table)."""
         return self._model("monthly_fare_percentiles", "table",
                            lambda: monthly_fare_percentiles(self.fact_trips()))
 
     def fhv_zone_traveltime_p90(self) -> DataFrame:
+        """Travel-time p90 (a table)."""
         return self._model("fhv_zone_traveltime_p90", "table",
                            lambda: fhv_zone_traveltime_p90(self.dim_fhv_trips()))
 
@@ -296,39 +306,48 @@ def run_dev_limit_staging(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_dim_zones(spark: SparkSession, root: str) -> DataFrame:
+    """The zone dimension, written as a table."""
     return ModelBuild(spark, root).dim_zones()
 
 
 def run_fact_trips(spark: SparkSession, root: str) -> DataFrame:
+    """The trip fact of green and yellow trips with zone names, written once."""
     return ModelBuild(spark, root).fact_trips()
 
 
 def run_dim_fhv_trips(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips with calendar parts and zone names, written as a table."""
     return ModelBuild(spark, root).dim_fhv_trips()
 
 
 def run_monthly_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly revenue mart by pickup zone and service."""
     return ModelBuild(spark, root).monthly_zone_revenue()
 
 
 def run_quarterly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly revenue per service with year-over-year growth."""
     return ModelBuild(spark, root).quarterly_revenue_growth()
 
 
 def run_monthly_fare_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact fare percentiles per service and month."""
     return ModelBuild(spark, root).monthly_fare_percentiles()
 
 
 def run_fhv_zone_traveltime_p90(spark: SparkSession, root: str) -> DataFrame:
+    """Exact p90 for-hire travel time per month and zone pair."""
     return ModelBuild(spark, root).fhv_zone_traveltime_p90()
 
 
 def run_best_worst_quarter(spark: SparkSession, root: str, year: int = 2020) -> DataFrame:
+    """Each service's best and worst growth quarter of one year."""
     return best_worst_quarter(ModelBuild(spark, root).quarterly_revenue_growth(), year)
 
 
 def run_second_slowest_destination(spark: SparkSession, root: str, year: int = 2019,
                                    month: int = 11) -> DataFrame:
+    """Per pickup zone, the drop-off with the second-longest p90 travel time."""
     return second_slowest_destination(ModelBuild(spark, root).fhv_zone_traveltime_p90(), year, month)
 
 

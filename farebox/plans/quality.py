@@ -108,6 +108,7 @@ def run_quality_checks(build: ModelBuild, raise_on_error: bool = False) -> DataF
 # ---------------------------------------------------------------- jobs over an input folder
 
 def run_check_unique_tripid(spark: SparkSession, root: str) -> DataFrame:
+    """Trip ids occurring more than once in green or yellow staging."""
     b = ModelBuild(spark, root)
     parts = [check_unique(df, "tripid").select(F.lit(name).alias("model"), "tripid", "n_records")
              for name, df in (("stg_green_trips", b.stg_green_trips()),
@@ -116,6 +117,7 @@ def run_check_unique_tripid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_check_not_null_keys(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of staging trip ids and of the mart's monthly total."""
     b = ModelBuild(spark, root)
     tests = [("stg_green_trips", b.stg_green_trips(), "tripid"),
              ("stg_yellow_trips", b.stg_yellow_trips(), "tripid"),
@@ -127,6 +129,7 @@ def run_check_not_null_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_check_zone_relationship(spark: SparkSession, root: str) -> DataFrame:
+    """Staged location ids missing from the zone lookup, with row counts."""
     b = ModelBuild(spark, root)
     zones = b.inputs.taxi_zones
     parts = []
@@ -139,6 +142,7 @@ def run_check_zone_relationship(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_check_payment_type_values(spark: SparkSession, root: str) -> DataFrame:
+    """Staged payment codes outside 1 to 6, with row counts."""
     b = ModelBuild(spark, root)
     parts = [check_accepted_values(df, "payment_type", ACCEPTED_PAYMENT_TYPES).select(
         F.lit(name).alias("model"), F.col("payment_type").cast("int").alias("payment_type"), "failures")

@@ -43,4 +43,5 @@ def revenue_from_monthly_files(spark: SparkSession, root: str,
 
 
 def run_revenue_from_monthly_files(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship job: monthly files to loaded tables, staging, fact and the revenue mart."""
     return revenue_from_monthly_files(spark, root)

@@ -166,6 +166,7 @@ def upsert_to_table(stream: DataFrame, ws: Workspace, name: str, keys: list[str]
 
 
 def run_decode_trip_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every trip message decoded into typed fields."""
     return decode_trip_messages(Inputs(spark, root).trip_messages)
 
 
@@ -197,12 +198,14 @@ def stream_session_streaks(topic: FileTopic, ws: Workspace, name: str = "session
 
 
 def run_session_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the trip topic through the 5-minute session job and closes it."""
     ws = Workspace(spark, "sessions")
     topic = land_topic(Inputs(spark, root).trip_messages, ws, "green-trips")
     return stream_session_streaks(topic, ws)
 
 
 def run_longest_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """The sessions with the longest trip streak."""
     return longest_streaks(run_session_streaks(spark, root))
 
 

@@ -60,5 +60,6 @@ def late_event_drops(test_messages: DataFrame, trip_messages: DataFrame) -> Data
 
 
 def run_late_event_drops(spark: SparkSession, root: str) -> DataFrame:
+    """Events of both topics that arrive behind their stream's watermark."""
     i = Inputs(spark, root)
     return late_event_drops(i.test_messages, i.trip_messages)
