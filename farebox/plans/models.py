@@ -171,6 +171,15 @@ def fhv_zone_traveltime_p90(fhv_trips: DataFrame) -> DataFrame:
                       "dropoff_zone", "trip_duration_p90").distinct()
 
 
+def borough_pair_monthly_trips(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup and drop-off borough pair, month and
+    service: the matrix a revenue dashboard draws."""
+    return (fact.groupBy("pickup_borough", "dropoff_borough",
+                         month_start("pickup_datetime").alias("month"), "service_type")
+                .agg(F.count(F.lit(1)).alias("trips"),
+                     F.sum("total_amount").cast("decimal(18,2)").alias("total_amount")))
+
+
 def best_worst_quarter(quarterly: DataFrame, year: int = 2020) -> DataFrame:
     """Per service, the quarter of ``year`` with the largest and the smallest
     growth; ties go to the earlier quarter."""
@@ -351,6 +360,11 @@ def run_second_slowest_destination(spark: SparkSession, root: str, year: int = 2
     return second_slowest_destination(ModelBuild(spark, root).fhv_zone_traveltime_p90(), year, month)
 
 
+def run_borough_pair_monthly_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Trips and revenue per borough pair, month and service from the trip fact."""
+    return borough_pair_monthly_trips(ModelBuild(spark, root).fact_trips())
+
+
 def run_recent_trips(spark: SparkSession, root: str, as_of=None, days_back: int = 30) -> DataFrame:
     """Green staged trips picked up at or after midnight of ``as_of`` minus
     ``days_back`` days (default: the current date)."""
