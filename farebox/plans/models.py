@@ -180,6 +180,24 @@ def borough_pair_monthly_trips(fact: DataFrame) -> DataFrame:
                      F.sum("total_amount").cast("decimal(18,2)").alias("total_amount")))
 
 
+def fhv_base_monthly_share(fhv: DataFrame) -> DataFrame:
+    """Monthly for-hire trips per dispatching base, base codes normalised for
+    case and surrounding spaces, with each base's share of the month's trips.
+
+    Trips are counted per (month, base) with map-side combining, so a base
+    holding a large share costs one row per task; the monthly totals are
+    then a second small aggregate joined back on the month.
+    """
+    base = F.upper(F.trim(F.col("dispatching_base_num")))
+    per_base = (fhv.filter(F.col("dispatching_base_num").isNotNull())
+                   .groupBy(month_start("pickup_datetime").alias("month"), base.alias("base"))
+                   .agg(F.count(F.lit(1)).alias("trips")))
+    totals = per_base.groupBy("month").agg(F.sum("trips").alias("_month_trips"))
+    return (per_base.join(totals, "month")
+                    .withColumn("share", F.col("trips") / F.col("_month_trips"))
+                    .drop("_month_trips"))
+
+
 def best_worst_quarter(quarterly: DataFrame, year: int = 2020) -> DataFrame:
     """Per service, the quarter of ``year`` with the largest and the smallest
     growth; ties go to the earlier quarter."""
@@ -365,6 +383,11 @@ def run_borough_pair_monthly_trips(spark: SparkSession, root: str) -> DataFrame:
     return borough_pair_monthly_trips(ModelBuild(spark, root).fact_trips())
 
 
+def run_fhv_base_monthly_share(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly trips and share of every for-hire dispatching base."""
+    return fhv_base_monthly_share(Inputs(spark, root).fhv_trips)
+
+
 def run_recent_trips(spark: SparkSession, root: str, as_of=None, days_back: int = 30) -> DataFrame:
     """Green staged trips picked up at or after midnight of ``as_of`` minus
     ``days_back`` days (default: the current date)."""
