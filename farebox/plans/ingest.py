@@ -14,6 +14,8 @@ files one by one in calendar order stores.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,9 @@ from farebox.workspace import Workspace
 
 HASHES = {"full": row_hash_full, "route": row_hash_route}
 
+# The month in a monthly file name such as 'yellow_tripdata_2019-01.csv'.
+MONTH_IN_NAME = re.compile(r"_(\d{4})-(\d{2})\.")
+
 
 # ---------------------------------------------------------------- months and files
 
@@ -43,8 +48,8 @@ def file_months(trips: DataFrame) -> list[tuple[int, int]]:
 
     Only the distinct file names reach the driver: one per month."""
     names = [r[0] for r in trips.select("source_file").distinct().collect()]
-    months = sorted({(int(n[-11:-7]), int(n[-6:-4])) for n in names if n})
-    return months
+    found = (MONTH_IN_NAME.search(n) for n in names if n)
+    return sorted({(int(m.group(1)), int(m.group(2))) for m in found if m})
 
 
 def month_file(trips: DataFrame, service: Service, year: int, month: int) -> DataFrame:
