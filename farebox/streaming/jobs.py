@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.streaming.decode import FULL_TRIP_FIELDS, TRIP_FIELDS, decode, decode_test_event
-from farebox.streaming.sinks import UpsertSink, run_stream
+from farebox.streaming.sinks import UpsertSink, default_state_partitions, run_stream
 from farebox.streaming.topics import END_OF_STREAM, END_OF_STREAM_TIME, FileTopic, count_messages
 from farebox.sources.tables import Inputs
 from farebox.workspace import Workspace
@@ -161,7 +161,8 @@ def upsert_to_table(stream: DataFrame, ws: Workspace, name: str, keys: list[str]
     """Runs an updating aggregate into an upsert sink; returns the table."""
     sink = UpsertSink(stream.sparkSession, ws.path(name), keys)
     run_stream(stream, ws.path(f"_checkpoints/{name}"), "update", upsert=sink,
-               available_now=available_now)
+               available_now=available_now,
+               state_partitions=default_state_partitions(stream.sparkSession))
     return sink.read()
 
 
@@ -190,7 +191,8 @@ def stream_session_streaks(topic: FileTopic, ws: Workspace, name: str = "session
     that every session is emitted; returns the sink table."""
     stream = session_streaks(topic.read_stream())
     path, checkpoint = ws.path(name), ws.path(f"_checkpoints/{name}")
-    run_stream(stream, checkpoint, "append", path=path, available_now=True)
+    run_stream(stream, checkpoint, "append", path=path, available_now=True,
+               state_partitions=default_state_partitions(topic.spark))
     topic.close()
     run_stream(session_streaks(topic.read_stream()), checkpoint, "append", path=path,
                available_now=True)
