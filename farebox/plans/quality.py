@@ -36,11 +36,18 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).isNull())
 
 
-def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Non-NULL values of ``column`` with no equal ``parent.field``, with row counts."""
+def parent_keys(parent: DataFrame, field: str) -> DataFrame:
+    """The distinct keys of a parent table, broadcast when proven small."""
+    return bounded_broadcast(parent.select(F.col(field).alias("_key")).distinct())
+
+
+def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str,
+                       keys: DataFrame | None = None) -> DataFrame:
+    """Non-NULL values of ``column`` with no equal ``parent.field``, with row
+    counts.  ``keys`` may pass in ``parent_keys`` computed once for several tests."""
     values = child.filter(F.col(column).isNotNull()).groupBy(column).agg(
         F.count(F.lit(1)).alias("failures"))
-    keys = bounded_broadcast(parent.select(F.col(field).alias("_key")).distinct())
+    keys = keys if keys is not None else parent_keys(parent, field)
     return values.join(keys, F.col(column).cast("bigint") == F.col("_key"), "left_anti")
 
 
@@ -68,14 +75,16 @@ def _tests(build: ModelBuild):
     return out
 
 
-def _failures(build: ModelBuild, df: DataFrame, test: str, column: str) -> DataFrame:
+def _failures(build: ModelBuild, df: DataFrame, test: str, column: str,
+              zone_keys: DataFrame) -> DataFrame:
     """One row, ``failures``, as the suite counts them."""
     if test == "unique":
         return check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
     if test == "not_null":
         return df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
     if test == "relationships":
-        return check_relationship(df, column, build.inputs.taxi_zones, "locationid").agg(
+        return check_relationship(df, column, build.inputs.taxi_zones, "locationid",
+                                  keys=zone_keys).agg(
             F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures"))
     if test == "accepted_values":
         return check_accepted_values(df, column, ACCEPTED_PAYMENT_TYPES).agg(
@@ -91,8 +100,9 @@ def run_quality_checks(build: ModelBuild, raise_on_error: bool = False) -> DataF
     ``QualityCheckError`` after the report is computed.
     """
     parts = []
+    zone_keys = parent_keys(build.inputs.taxi_zones, "locationid")
     for model, df, test, column, severity in _tests(build):
-        f = _failures(build, df, test, column)
+        f = _failures(build, df, test, column, zone_keys)
         parts.append(f.select(F.lit(model).alias("model"), F.lit(test).alias("test"),
                               F.lit(column).alias("column_name"), F.lit(severity).alias("severity"),
                               F.col("failures").cast("bigint").alias("failures")))
@@ -132,10 +142,11 @@ def run_check_zone_relationship(spark: SparkSession, root: str) -> DataFrame:
     """Staged location ids missing from the zone lookup, with row counts."""
     b = ModelBuild(spark, root)
     zones = b.inputs.taxi_zones
+    keys = parent_keys(zones, "locationid")
     parts = []
     for name, df in (("stg_green_trips", b.stg_green_trips()), ("stg_yellow_trips", b.stg_yellow_trips())):
         for column in ("pickup_locationid", "dropoff_locationid"):
-            parts.append(check_relationship(df, column, zones, "locationid").select(
+            parts.append(check_relationship(df, column, zones, "locationid", keys=keys).select(
                 F.lit(name).alias("model"), F.lit(column).alias("column_name"),
                 F.col(column).cast("int").alias("location_id"), "failures"))
     return reduce(DataFrame.unionByName, parts)
