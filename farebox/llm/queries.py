@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from farebox.llm import packing, toxicity, url_filter
+from farebox.llm import (
+    decontaminate, line_dedup, packing, simhash_dedup, substring_dedup, suffix_dedup, toxicity,
+    url_filter,
+)
 from farebox.sources.tables import read_table
 
 #: Host and path patterns that decide before the URL classifier.
@@ -34,16 +37,46 @@ def _remainder(column: str, modulus: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus
 
 
-def toxicity_model(spark: SparkSession, root: str) -> toxicity.Model:
-    """Learned from four fifths of the labelled documents."""
-    labels = read_table(spark, root, "labels").where(_remainder("doc_id", 5) != 0).select("doc_id", "toxic")
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return toxicity.train(docs.join(labels, "doc_id"))
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """Learned from the labelled documents, less the fifth of them that is held out."""
+    known = labels.where(_remainder("doc_id", 5) != 0).select("doc_id", "toxic")
+    return toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
 
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; ``held_out`` marks those that the model never saw."""
-    scored = toxicity.score(read_table(spark, root, "documents"), toxicity_model(spark, root))
+    docs = read_table(spark, root, "documents")
+    scored = toxicity.score(docs, toxicity_model(docs, read_table(spark, root, "labels")))
     held_out = F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"), "matches")
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that belong to ten consecutive words of a benchmark item."""
+    found = decontaminate.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), "n_near")
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate groups of all documents by SimHash over four-word shingles."""
+    return simhash_dedup.near_duplicates(read_table(spark, root, "documents"), shingle=4, most_bits=4)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without words inside 20 consecutive words that occur earlier."""
+    found = substring_dedup.remove_repeated_words(read_table(spark, root, "documents"), length=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without bytes inside 100-byte strings that occur earlier."""
+    found = suffix_dedup.remove_repeated_bytes(read_table(spark, root, "documents"), length=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def remove_repeated_line_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the multi-line chunks that occur earlier."""
+    return line_dedup.remove_repeated_lines(read_table(spark, root, "documents"), lines=3)
