@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from farebox.llm import (
-    decontaminate, line_dedup, packing, simhash_dedup, substring_dedup, suffix_dedup, toxicity,
+    decontaminate, imatch, line_dedup, packing, simhash_dedup, substring_dedup, suffix_dedup, toxicity,
     url_filter,
 )
 from farebox.sources.tables import read_table
@@ -80,3 +80,10 @@ def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_line_chunks(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the multi-line chunks that occur earlier."""
     return line_dedup.remove_repeated_lines(read_table(spark, root, "documents"), lines=3)
+
+
+def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents, and how near they are to an edited version and to another text."""
+    found = imatch.compare_with_edits(read_table(spark, root, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
+                        "fingerprint", "edited_fingerprint", "near_edited", "near_next")
