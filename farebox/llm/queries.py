@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from farebox.llm import (
-    decontaminate, imatch, line_dedup, packing, simhash_dedup, substring_dedup, suffix_dedup, toxicity,
+    decontaminate, imatch, katz, line_dedup, packing, simhash_dedup, substring_dedup, suffix_dedup, toxicity,
     url_filter,
 )
 from farebox.sources.tables import read_table
@@ -87,3 +87,13 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     found = imatch.compare_with_edits(read_table(spark, root, "documents"))
     return found.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
                         "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+
+
+def score_with_language_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of every document under a backoff model of four fifths of them."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(_remainder("doc_id", 5) == 1, F.lit(False))
+    model = katz.train(docs.where(~held_out))
+    return katz.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")
