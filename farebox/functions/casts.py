@@ -9,6 +9,7 @@ MONEY = "decimal(18,2)"
 
 # A whole number written as text: optional sign, then digits only.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c) -> Column:
@@ -31,8 +32,9 @@ def strict_int_text(c, type_: str = "int") -> Column:
 
 
 def to_double(c) -> Column:
-    """Double from a number or numeric text; NULL when not convertible."""
-    return _col(c).try_cast("double")
+    """Double from a number or from text that is a decimal number; NULL otherwise."""
+    c = _col(c)
+    return F.when(c.cast("string").rlike(NUMBER_TEXT), c.try_cast("double"))
 
 
 def money(c) -> Column:
@@ -41,5 +43,10 @@ def money(c) -> Column:
 
 
 def text_of_number(c) -> Column:
-    """A number as text in its shortest form, with at least one fractional digit."""
-    return _col(c).cast("string")
+    """A double as decimal text in its shortest form, with at least one fractional
+    digit and never an exponent (up to 20 whole and 18 fractional digits)."""
+    c = _col(c)
+    digits = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
+    text = c.cast("string")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farebox.functions.casts import text_of_number
 from farebox.functions.timeparts import ts_text
 
 
 def _text(c: Column, dtype: str) -> Column:
     if dtype in ("timestamp", "timestamp_ntz"):
         return ts_text(c)
+    if dtype == "double":
+        return text_of_number(c)
     return c.cast("string")
 
 
@@ -44,5 +47,5 @@ def surrogate_key(*columns) -> Column:
     parts = []
     for c in columns:
         c = F.col(c) if isinstance(c, str) else c
-        parts.append(F.coalesce(c.cast("string"), F.lit("_dbt_utils_surrogate_key_null_")))
+        parts.append(F.coalesce(c.cast("string"), F.lit("<null>")))
     return F.md5(F.concat_ws("-", *parts))

@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIME_TEXT = "yyyy-MM-dd HH:mm:ss"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+# Epoch milliseconds of the first and last instant that a timestamp can name.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def _col(c) -> Column:
@@ -22,20 +25,23 @@ def ts_text(c) -> Column:
     return F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
-def parse_timestamp(c, pattern: str = TIME_TEXT) -> Column:
-    """Wall-clock time from text; NULL when it does not parse."""
-    return F.try_to_timestamp(_col(c), F.lit(pattern)).cast("timestamp_ntz")
+def parse_timestamp(c) -> Column:
+    """Wall-clock time from 'yyyy-MM-dd HH:mm:ss' text; NULL when it does not parse."""
+    c = _col(c)
+    return F.when(c.rlike(TIME_PATTERN), c.try_cast("timestamp_ntz"))
 
 
-def parse_utc_timestamp(c, pattern: str = TIME_TEXT) -> Column:
+def parse_utc_timestamp(c) -> Column:
     """Instant from wall-clock text read as UTC; NULL when it does not parse."""
-    ntz = F.try_to_timestamp(_col(c), F.lit(pattern)).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), ntz).cast("timestamp")
+    c = _col(c)
+    return F.when(c.rlike(TIME_PATTERN), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
 def from_epoch_millis(c) -> Column:
-    """Instant that many milliseconds after the epoch, fractions truncated toward zero."""
-    return F.timestamp_millis(_col(c).try_cast("decimal(38,6)").try_cast("bigint"))
+    """Instant that many milliseconds after the epoch, fractions truncated toward
+    zero; NULL outside the years 1 to 9999."""
+    millis = _col(c).try_cast("decimal(38,18)").try_cast("bigint")
+    return F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(millis))
 
 
 def calendar_parts(c) -> dict[str, Column]:

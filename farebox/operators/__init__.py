@@ -1,2 +1,2 @@
-"""Relational building blocks: bounded broadcasts, deduplication, zone
+"""Relational building blocks: deduplication, zone
 joins, exact percentiles, ranking and insert-only merges."""

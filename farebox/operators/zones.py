@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.broadcast import bounded_broadcast
 
 
 def known_zones(zones: DataFrame) -> DataFrame:
@@ -20,7 +19,7 @@ def join_zone_pair(trips: DataFrame, zones: DataFrame, pickup: str = "pickup_loc
     Adds pickup_borough, pickup_zone, dropoff_borough and dropoff_zone; a
     trip is kept only when both ids match, so NULL ids drop out.
     """
-    z = bounded_broadcast(zones.select("locationid", "borough", "zone"))
+    z = zones.select("locationid", "borough", "zone")
     pu = z.select(F.col("locationid").alias("_pu_id"), F.col("borough").alias("pickup_borough"),
                   F.col("zone").alias("pickup_zone"))
     do = z.select(F.col("locationid").alias("_do_id"), F.col("borough").alias("dropoff_borough"),
@@ -34,7 +33,7 @@ def join_zone(trips: DataFrame, zones: DataFrame, key_expr, how: str = "inner",
               prefix: str = "") -> DataFrame:
     """Joins one end of a trip to the dimension; ``key_expr`` is an integer id
     column or expression.  ``how='left'`` keeps unmatched trips with NULL names."""
-    z = bounded_broadcast(zones.select("locationid", "borough", "zone"))
+    z = zones.select("locationid", "borough", "zone")
     z = z.select(F.col("locationid").alias("_zone_id"),
                  F.col("borough").alias(f"{prefix}borough"), F.col("zone").alias(f"{prefix}zone"))
     return trips.join(z, key_expr.cast("bigint") == F.col("_zone_id"), how).drop("_zone_id")

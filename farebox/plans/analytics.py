@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import duration_hours, local_date, safe_int
-from farebox.operators.broadcast import bounded_broadcast
 from farebox.operators.percentiles import exact_percentiles
 from farebox.operators.ranking import top_k
 from farebox.sources.tables import Inputs
@@ -121,7 +120,7 @@ def longest_trips_hours(yellow: DataFrame, k: int = 5, source_file: str | None =
 # ---------------------------------------------------------------- by zone
 
 def _zone_names(zones: DataFrame) -> DataFrame:
-    return bounded_broadcast(zones.select(F.col("locationid").alias("_zid"), "zone"))
+    return zones.select(F.col("locationid").alias("_zid"), "zone")
 
 
 def least_frequent_pickup_zones(yellow: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
@@ -208,6 +207,12 @@ def run_trips_on_local_day(spark: SparkSession, root: str, day="2020-10-15",
     return trips_on_local_day(Inputs(spark, root).yellow_trips, day, zone)
 
 
+def run_trips_on_local_day_zoned(spark: SparkSession, root: str, day="2020-10-15",
+                                 zone: str = "Europe/Berlin") -> DataFrame:
+    """Yellow trips starting on a day in a named time zone."""
+    return trips_on_local_day(Inputs(spark, root).yellow_trips, day, zone)
+
+
 def run_longest_trip_day(spark: SparkSession, root: str) -> DataFrame:
     """Of the candidate days, the one with the longest green trip."""
     return longest_trip_day(Inputs(spark, root).green_trips)

@@ -48,8 +48,10 @@ def file_months(trips: DataFrame) -> list[tuple[int, int]]:
 
     Only the distinct file names reach the driver: one per month."""
     names = [r[0] for r in trips.select("source_file").distinct().collect()]
-    found = (MONTH_IN_NAME.search(n) for n in names if n)
-    return sorted({(int(m.group(1)), int(m.group(2))) for m in found if m})
+    found = {name: MONTH_IN_NAME.search(name or "") for name in names}
+    if odd := [name for name, month in found.items() if not month]:
+        raise ValueError(f"no month in the file names {odd[:5]}")
+    return sorted({(int(m.group(1)), int(m.group(2))) for m in found.values()})
 
 
 def month_file(trips: DataFrame, service: Service, year: int, month: int) -> DataFrame:
@@ -99,11 +101,6 @@ def reload_staging(spark: SparkSession, table: str, rows: DataFrame) -> DataFram
     return spark.table(table)
 
 
-# Most partition values a batch may touch for the target to be pruned to
-# them; a batch spanning more reads the whole target (same result).
-MAX_PRUNE_VALUES = 10_000
-
-
 def _is_empty(spark: SparkSession, table: str, partitioned: bool) -> bool:
     """Whether a table holds no rows; for a partitioned table the catalog's
     partition list answers without listing any files."""
@@ -118,8 +115,8 @@ def merge_insert_new(spark: SparkSession, table: str, batch: DataFrame, key: str
     the batch are all appended.
 
     ``prune_on`` names a partition column that equal keys share: the target
-    is read only in the partitions the batch touches (a short list taken from
-    the batch rows, or from ``touched``, a cheaper superset of them), so a
+    is read only in the partitions the batch touches (one value for each, taken
+    from the batch rows, or from ``touched``, a cheaper superset of them), so a
     monthly load reads a few partitions of the history, not all of it.
     """
     target = spark.table(table)
@@ -127,19 +124,17 @@ def merge_insert_new(spark: SparkSession, table: str, batch: DataFrame, key: str
         # Nothing stored yet: every batch row is new.
         new = batch.select(*target.columns)
     else:
-        on = [key] if prune_on is None else [key, prune_on]
-        existing = target.select(*on)
+        existing = target
         if prune_on is not None:
             source = touched if touched is not None else batch
-            values = [r[0] for r in
-                      source.select(prune_on).distinct().limit(MAX_PRUNE_VALUES + 1).collect()]
-            if len(values) <= MAX_PRUNE_VALUES:
-                present = [v for v in values if v is not None]
-                cond = F.col(prune_on).isin(present) if present else F.lit(False)
-                if len(present) < len(values):
-                    cond = cond | F.col(prune_on).isNull()
-                existing = existing.filter(cond)
-        new = batch.join(existing, on, "left_anti").select(*target.columns)
+            values = [r[0] for r in source.select(prune_on).distinct().collect()]
+            present = [v for v in values if v is not None]
+            cond = F.col(prune_on).isin(present) if present else F.lit(False)
+            if len(present) < len(values):
+                cond = cond | F.col(prune_on).isNull()
+            existing = existing.filter(cond)
+        # The key alone decides: a NULL partition value equals no other.
+        new = batch.join(existing.select(key), key, "left_anti").select(*target.columns)
     if prune_on is not None:
         # One writer per touched partition, split again by adaptive execution
         # where a partition is large, so each load adds few, well-sized files.
@@ -209,9 +204,11 @@ class Loader:
 
 def file_order(file_column: str = "filename") -> F.Column:
     """The month of a '..._YYYY-MM.csv' file name as the integer YYYYMM, which
-    sorts like the calendar."""
-    month = F.regexp_extract(F.col(file_column), r"_(\d{4}-\d{2})\.", 1)
-    return F.replace(month, F.lit("-"), F.lit("")).try_cast("int")
+    sorts like the calendar.  A name without a month stops the job."""
+    name = F.coalesce(F.col(file_column), F.lit("NULL"))
+    month = F.regexp_extract(name, r"_(\d{4}-\d{2})\.", 1)
+    return (F.when(month == "", F.raise_error(F.concat(F.lit("no month in the file name "), name)).cast("int"))
+             .otherwise(F.replace(month, F.lit("-"), F.lit("")).cast("int")))
 
 
 def earliest_file_rows(stamped: DataFrame, key: str = "unique_row_id",
@@ -223,7 +220,8 @@ def earliest_file_rows(stamped: DataFrame, key: str = "unique_row_id",
     shuffle."""
     ordered = stamped.withColumn("_order", file_order(file_column))
     first = ordered.groupBy(key).agg(F.min("_order").alias("_first"))
-    return (ordered.join(first, (ordered[key] == first[key]) & (ordered["_order"] == first["_first"]),
+    # No row's order is below its key's minimum, so this join needs the key alone.
+    return (ordered.join(first, (ordered[key] == first[key]) & (ordered["_order"] <= first["_first"]),
                          "left_semi").drop("_order"))
 
 
@@ -271,6 +269,18 @@ def run_backfill_months(spark: SparkSession, root: str, first=(2019, 1), last=(2
     return loader.stored()
 
 
+def run_load_month_single(spark: SparkSession, root: str, year: int = 2019, month: int = 1) -> DataFrame:
+    """Adds one missed yellow month to a table that holds every other month."""
+    trips = Inputs(spark, root).yellow_trips
+    loader = Loader(spark, YELLOW)
+    others = trips.filter(F.col("source_file") != YELLOW.file_name(year, month))
+    months = file_months(others)
+    if months:
+        loader.backfill(others, months[0], months[-1])
+    loader.load_month(trips, year, month)
+    return loader.stored()
+
+
 def run_rows_by_file_pattern(spark: SparkSession, root: str, service: str = "yellow",
                              pattern: str = "2020") -> DataFrame:
     """Rows of the loaded table (every month, in calendar order) from files
@@ -286,8 +296,7 @@ def run_rows_by_file_pattern(spark: SparkSession, root: str, service: str = "yel
 def reconcile_loaded_counts(trips: DataFrame, service: Service) -> DataFrame:
     """Per monthly file: rows in the file, rows a calendar-order load stores
     from it, and rows it skips because an earlier file already stored their
-    hash.  One pass: the source counts and the stored counts are two partial
-    aggregates of the same stamped rows."""
+    hash."""
     stamped = stamp_lineage(trips.select(*service.column_names, "source_file"), service)
     source = stamped.groupBy("filename").agg(F.count(F.lit(1)).alias("source_rows"))
     stored = earliest_file_rows(stamped).groupBy("filename").agg(F.count(F.lit(1)).alias("stored_rows"))

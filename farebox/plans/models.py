@@ -127,7 +127,8 @@ def dim_fhv_trips(fhv: DataFrame, zones: DataFrame) -> DataFrame:
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     """Per pickup zone name, month and service: money sums, trip count and mean
     passengers and distance.  Ids sharing a zone name merge."""
-    sums = [F.sum(c).cast("decimal(18,2)").alias(f"revenue_monthly_{c}") for c in MONEY_COLUMNS]
+    names = {c: f"revenue_monthly_{'fare' if c == 'fare_amount' else c}" for c in MONEY_COLUMNS}
+    sums = [F.sum(c).cast("decimal(18,2)").alias(name) for c, name in names.items()]
     return (fact.groupBy(F.col("pickup_zone").alias("revenue_zone"),
                          month_start("pickup_datetime").alias("revenue_month"), "service_type")
                 .agg(*sums, F.count(F.lit(1)).alias("total_monthly_trips"),
@@ -286,8 +287,10 @@ class ModelBuild:
 
     def quarterly_revenue_growth(self) -> DataFrame:
         """Quarterly growth (a table)."""
-        return self._model("quarterly_revenue_growth", "table",
-                           lambda: quarterly_revenue_growth(self.fact_trips()))
+        stored = self._model("quarterly_revenue_growth", "table",
+                             lambda: quarterly_revenue_growth(self.fact_trips()))
+        # A table of several files has no order of its own.
+        return stored.orderBy("service_type", "year", "quarter")
 
     def monthly_fare_percentiles(self) -> DataFrame:
         """Fare percentiles (a table)."""

@@ -14,11 +14,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.broadcast import bounded_broadcast
 from farebox.plans.models import ModelBuild
 from farebox.sinks.tables import write_table
 
 ACCEPTED_PAYMENT_TYPES = [1, 2, 3, 4, 5, 6]
+TESTED_COLUMNS = ["tripid", "pickup_locationid", "dropoff_locationid", "payment_type"]
 
 
 class QualityCheckError(RuntimeError):
@@ -37,8 +37,8 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 
 
 def parent_keys(parent: DataFrame, field: str) -> DataFrame:
-    """The distinct keys of a parent table, broadcast when proven small."""
-    return bounded_broadcast(parent.select(F.col(field).alias("_key")).distinct())
+    """The distinct keys of a parent table."""
+    return parent.select(F.col(field).alias("_key")).distinct()
 
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str,
@@ -61,7 +61,9 @@ def check_accepted_values(df: DataFrame, column: str, values: list) -> DataFrame
 
 def _tests(build: ModelBuild):
     """(model name, DataFrame, test, column, severity) of every declared test."""
-    green, yellow = build.stg_green_trips(), build.stg_yellow_trips()
+    # The tested columns are stored once, so staging is deduplicated once per service.
+    green, yellow = (write_table(df.select(*TESTED_COLUMNS), build.ws, f"tested_{name}") for name, df in
+                     (("green", build.stg_green_trips()), ("yellow", build.stg_yellow_trips())))
     out = []
     for name, df in (("stg_green_trips", green), ("stg_yellow_trips", yellow)):
         out += [(name, df, "unique", "tripid", "warn"),
@@ -163,8 +165,19 @@ def run_check_payment_type_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    """Builds the models the suite needs, then runs it."""
-    return run_quality_checks(ModelBuild(spark, root))
+    """Builds the models the suite needs, runs it and warns of failed tests of severity 'error'."""
+    b = ModelBuild(spark, root)
+    report = write_table(run_quality_checks(b), b.ws, "quality_report")
+    warn_of_errors(report)
+    return report
+
+
+def warn_of_errors(report: DataFrame) -> None:
+    """Warns of every failed test of severity 'error' in a suite's report."""
+    errors = [f"{r.model}.{r.column_name} {r.test}: {r.failures}"
+              for r in report.filter(F.col("status") == "error").collect()]
+    if errors:
+        warnings.warn("data tests of severity error failed: " + "; ".join(errors), stacklevel=3)
 
 
 def run_build_all_models(spark: SparkSession, root: str) -> DataFrame:
@@ -176,10 +189,7 @@ def run_build_all_models(spark: SparkSession, root: str) -> DataFrame:
     b = ModelBuild(spark, root)
     built = b.build_all()
     report = write_table(run_quality_checks(b), b.ws, "quality_report")
-    errors = [f"{r.model}.{r.column_name} {r.test}: {r.failures}"
-              for r in report.filter(F.col("status") == "error").collect()]
-    if errors:
-        warnings.warn("data tests of severity error failed: " + "; ".join(errors), stacklevel=2)
+    warn_of_errors(report)
     parts = [df.agg(F.count(F.lit(1)).alias("rows"))
                .select(F.lit(name).alias("model"), F.lit(b.kinds[name]).alias("kind"), "rows")
              for name, df in built.items()]

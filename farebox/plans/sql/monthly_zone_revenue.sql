@@ -2,7 +2,7 @@ WITH fact AS ({{fact_trips}})
 SELECT pickup_zone AS revenue_zone,
        CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS revenue_month,
        service_type,
-       CAST(sum(fare_amount) AS DECIMAL(18,2)) AS revenue_monthly_fare_amount,
+       CAST(sum(fare_amount) AS DECIMAL(18,2)) AS revenue_monthly_fare,
        CAST(sum(extra) AS DECIMAL(18,2)) AS revenue_monthly_extra,
        CAST(sum(mta_tax) AS DECIMAL(18,2)) AS revenue_monthly_mta_tax,
        CAST(sum(tip_amount) AS DECIMAL(18,2)) AS revenue_monthly_tip_amount,

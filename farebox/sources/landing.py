@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions import parse_timestamp
-from farebox.operators.broadcast import bounded_broadcast
 
 BOM = "\ufeff"
 REPLACEMENT = "\ufffd"
@@ -57,7 +56,7 @@ def with_layout(lines: DataFrame) -> DataFrame:
     t = t.withColumn("blank", is_blank(F.col("text"))).withColumn("fields", field_count(F.col("text")))
     headers = t.filter(F.col("line_no") == 1).select(
         F.col("file_name").alias("_f"), F.col("fields").alias("width"))
-    return t.join(bounded_broadcast(headers), F.col("file_name") == F.col("_f"), "left").drop("_f")
+    return t.join(headers, F.col("file_name") == F.col("_f"), "left").drop("_f")
 
 
 def parse_fields(text: Column, names: list[str]) -> Column:

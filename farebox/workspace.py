@@ -29,6 +29,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and not (sc.master == "local" or sc.master.startswith("local[")):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="farebox-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -1,6 +1,5 @@
 from pyspark.sql import functions as F
 
-from farebox.operators.broadcast import bounded_broadcast
 from farebox.operators.dedup import dedup_first
 from farebox.operators.percentiles import exact_percentiles
 from farebox.operators.ranking import nth_by_rank
@@ -38,16 +37,3 @@ def test_rank_two_skips_after_a_tie(spark):
     got = sorted(tuple(r) for r in nth_by_rank(df, ["g"], [F.col("v").desc_nulls_last()], 2).collect())
     # z ties for first, so it has no row ranked 2; y ties for second.
     assert got == [("y", "b", 7.0), ("y", "c", 7.0)]
-
-
-def test_bounded_broadcast_only_when_small(spark):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    big = spark.range(100000).withColumnRenamed("id", "k")
-    joined = big.join(bounded_broadcast(small, max_rows=100), "k")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined = small.join(bounded_broadcast(big, max_rows=100), "k")
-        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
