@@ -20,7 +20,7 @@ _BREAK = 10
 
 
 def line_chunks(data: np.ndarray, offsets: np.ndarray, lines: int) -> Segments:
-    """The chunks of two or more lines, of ``lines`` lines on average."""
+    """The chunks of two or more lines; one line in ``lines`` may start a new one."""
     full = np.flatnonzero(np.diff(offsets))
     breaks = np.flatnonzero(data == _BREAK) + 1
     # Lines start at each text's start and after each break, and end before the next one.
@@ -32,7 +32,13 @@ def line_chunks(data: np.ndarray, offsets: np.ndarray, lines: int) -> Segments:
     pair[1:] += np.uint64(0x9E3779B97F4A7C15) * hashes[:-1]
     pair = (pair ^ (pair >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     cut = (pair >> np.uint64(33)) % np.uint64(lines) == 0
-    cut[np.searchsorted(starts, offsets[full])] = True
+    # Every chunk has two lines at least: of neighbouring cuts the first holds, and
+    # none leaves a text's first or last line alone.
+    cut[1:] &= ~cut[:-1]
+    heads = np.searchsorted(starts, offsets[full])
+    cut[np.r_[heads + 1, len(starts)][:len(heads)].clip(max=max(len(starts) - 1, 0))] = False
+    cut[np.r_[heads[1:], len(starts)][:len(heads)] - 1] = False
+    cut[heads] = True
     first = np.flatnonzero(cut)
     last = np.r_[first[1:], len(starts)][:len(first)] - 1
     first, last = first[last > first], last[last > first]

@@ -79,6 +79,7 @@ def anchored(values: np.ndarray, offsets: np.ndarray, window: int, gram: int) ->
     valid = np.cumsum(change)[:len(low)] > 0
     new = valid.copy()
     new[1:] &= ~valid[:-1] | (low[1:] != low[:-1])
+    new[offsets[:-1][fits]] = True
     last = valid.copy()
     last[:-1] &= ~valid[1:] | new[1:]
     starts = np.flatnonzero(new)
