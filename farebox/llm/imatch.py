@@ -8,6 +8,7 @@ of it.  The more terms two texts share, the more of these hashes are equal.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -131,14 +132,14 @@ def edited(text: str, following: str) -> str:
     return text[:len(text) - n] + following[:n]
 
 
-_RESULT = "n_chars long, edited_text string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+_RESULT = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
 def _compare(lexicon: np.ndarray, ids: pa.Array, texts: list[str], following: list[str]) -> pa.RecordBatch:
     changed = [edited(a, b) for a, b in zip(texts, following)]
     own, other, after = (fingerprint_texts(pa.array(x, pa.string()), lexicon) for x in (texts, changed, following))
     return pa.RecordBatch.from_arrays(
-        [ids, pa.array([len(t) for t in texts], pa.int64()), pa.array(changed, pa.string()), pa.array(as_text(own), pa.string()),
+        [ids, pa.array([len(t) for t in texts], pa.int64()), pa.array([hashlib.sha256(t.encode()).hexdigest() for t in changed], pa.string()), pa.array(as_text(own), pa.string()),
          pa.array(as_text(other), pa.string()), pa.array(likeness(own, other)), pa.array(likeness(own, after))],
         ["doc_id", *_RESULT.replace(",", "").split()[::2]])
 
@@ -148,7 +149,7 @@ def compare_with_edits(docs: DataFrame, band: tuple[float, float] = BAND) -> Dat
 
     The next text is that of the next smaller ``doc_id`` (of equal ids, by text; NULL
     last), and after the last comes the first.  Returns ``doc_id``, ``n_chars``,
-    ``edited_text``, ``fingerprint``, ``edited_fingerprint`` and the likeness of the
+    ``edited_sha256`` (of the edited text in UTF-8), ``fingerprint``, ``edited_fingerprint`` and the likeness of the
     text's fingerprint to the edited text's (``near_edited``) and to the next text's
     (``near_next``).  NULL is empty text; texts without terms have equal fingerprints;
     repeated rows follow each other; other columns are ignored; an empty table gives

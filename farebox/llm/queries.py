@@ -85,8 +85,7 @@ def remove_repeated_line_chunks(spark: SparkSession, root: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents, and how near they are to an edited version and to another text."""
     found = imatch.compare_with_edits(read_table(spark, root, "documents"))
-    return found.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"),
-                        "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    return found.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
 
 
 def score_with_language_model(spark: SparkSession, root: str) -> DataFrame:

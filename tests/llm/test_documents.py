@@ -1,5 +1,6 @@
 """Toxicity, near-duplicates, benchmark passages, fingerprints, language model, packing and URLs."""
 
+import hashlib
 import os
 import random
 import re
@@ -121,14 +122,15 @@ def test_fingerprints_of_edited_texts(documents, odd_texts):
     order = sorted(((i, t or "") for i, t in pairs), reverse=True)
     for k, (doc_id, text) in enumerate(order):
         n = len(text) // 3
-        assert got[doc_id].edited_text == text[:len(text) - n] + order[(k + 1) % len(order)][1][:n]
+        edited = text[:len(text) - n] + order[(k + 1) % len(order)][1][:n]
+        assert got[doc_id].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
         assert 0 <= got[doc_id].near_next <= 1
     by_text = {}
     for doc_id, text in order:
         assert by_text.setdefault(text, got[doc_id].fingerprint) == got[doc_id].fingerprint
     assert np.mean([r.near_edited for r in got.values()]) > np.mean([r.near_next for r in got.values()])
     assert imatch.compare_with_edits(documents([])).count() == 0
-    assert imatch.compare_with_edits(documents([(1, "abc")])).first().edited_text == "aba"
+    assert imatch.compare_with_edits(documents([(1, "abc")])).first().edited_sha256 == hashlib.sha256(b"aba").hexdigest()
 
 
 def test_packing_round_trip(documents, odd_texts):
