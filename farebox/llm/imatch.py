@@ -42,14 +42,18 @@ def distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def learn_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarray:
     """Sorted hashes of the terms in the band, counted over all documents.
 
-    A term that frequent is at least as frequent in one block of texts, which
-    gives the candidates; their exact counts follow.  There are at most as many
-    as an average document has distinct terms, divided by the lower share.
+    A term that frequent is at least as frequent in one partition of the texts,
+    which gives the candidates; their exact counts follow.  A lexicon has at most as
+    many terms as an average document has distinct ones, divided by the lower share.
     """
     def frequent(batches):
+        terms, counts, rows = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
         for block in text_blocks(batches):
-            terms, counts = np.unique(distinct_terms(block.column("text"))[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms[counts >= band[0] * block.num_rows].view(np.int64))], ["term"])
+            own, n = np.unique(distinct_terms(block.column("text"))[1], return_counts=True)
+            terms, place = np.unique(np.r_[terms, own], return_inverse=True)
+            counts = np.bincount(place, np.r_[counts, n], len(terms)).astype(np.int64)
+            rows += block.num_rows
+        yield pa.RecordBatch.from_arrays([pa.array(terms[counts >= band[0] * rows].view(np.int64))], ["term"])
 
     texts = docs.select("text")
     rows = texts.mapInArrow(frequent, "term long").distinct().toArrow()
@@ -58,23 +62,19 @@ def learn_lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> np.ndarr
 
     def count(batches):
         total = np.zeros(len(known.value), np.int64)
-        rows = 0
         for block in text_blocks(batches):
             _, terms = distinct_terms(block.column("text"))
             place = np.searchsorted(known.value, terms)
             place[place == len(total)] = 0
             if len(total):
                 total += np.bincount(place[known.value[place] == terms], minlength=len(total))
-            rows += block.num_rows
-        # The number of documents goes along under a place of its own.
         some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, some]), pa.array(np.r_[rows, total[some]])], ["place", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["place", "n"])
 
-    counts = texts.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    place, n = counts.column("place").to_numpy(), counts.column("n").to_numpy()
-    documents = n[place == -1].sum()
-    inside = (place >= 0) & (n >= band[0] * documents) & (n <= band[1] * documents)
-    return np.sort(candidates[place[inside]])
+    documents = docs.count()
+    counts = texts.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    inside = counts.where(F.col("n").between(band[0] * documents, band[1] * documents)).select("place").toArrow()
+    return np.sort(candidates[inside.column("place").to_numpy()])
 
 
 def fingerprint_texts(column: pa.Array, lexicon: np.ndarray) -> np.ndarray:
