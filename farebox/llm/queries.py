@@ -39,8 +39,7 @@ def _remainder(column: str, modulus: int):
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """Learned from the labelled documents, less the fifth of them that is held out."""
-    known = labels.where(_remainder("doc_id", 5) != 0).select("doc_id", "toxic")
-    return toxicity.train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return toxicity.train(docs, labels.where(_remainder("doc_id", 5) != 0))
 
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -266,19 +266,23 @@ def learn_terms(labelled: DataFrame, n_toxic: int, n_clean: int, least: int = 3,
     return terms, frozenset(r["word"] for r in ordinary)
 
 
-def train(labelled: DataFrame, most_rows: int = 8000) -> Model:
-    """Learns from ``doc_id``, ``text`` and ``toxic`` (0 or 1), from ``most_rows`` texts at most.
-
-    The sample is fixed by a hash of ``doc_id``, a quarter of it toxic where the
-    labels hold as many.  Half of it gives the lexicon, the other half the weights.
-    Rows without a label are left out; without labelled rows no word is toxic.
+def train(docs: DataFrame, labels: DataFrame, most_rows: int = 8000) -> Model:
+    """Learns from texts (``doc_id``, ``text``) and their labels (``doc_id``, ``toxic``: 0 or 1).
+
+    It takes ``most_rows`` labelled texts at most.  The sample is fixed by a hash of
+    ``doc_id``, a quarter of it toxic where the labels hold as many.  Half of it gives
+    the lexicon, the other half the weights.  Rows without a label or an id are left
+    out, and of texts that share an id the first in order counts; without labelled
+    rows no word is toxic.
     """
-    order = F.xxhash64(F.lit("sample"), "doc_id")
-    ids = labelled.where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"), order.alias("place"))
-    picked = [ids.where(f"toxic = {k}").orderBy("place").limit(n).select("doc_id", "place")
-              for k, n in ((1, most_rows // 4), (0, most_rows - most_rows // 4))]
-    sample = (labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-              .join(F.broadcast(picked[0].union(picked[1]).distinct()), "doc_id").persist())
+    # Ids are matched first, so that only the sampled texts ever move.
+    known = (labels.where("toxic is not null").join(docs.select("doc_id"), "doc_id", "left_semi")
+             .select("doc_id", F.col("toxic").cast("int").alias("toxic"),
+                     F.xxhash64(F.lit("sample"), "doc_id").alias("place")))
+    toxic, clean = (known.where(f"toxic = {k}").orderBy("place").limit(n)
+                    for k, n in ((1, most_rows // 4), (0, most_rows - most_rows // 4)))
+    sample = (docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id")
+              .groupBy("doc_id", "place", "toxic").agg(F.min("text").alias("text")).persist())
     try:
         for_terms, for_weights = sample.where("place % 2 = 0"), sample.where("place % 2 != 0")
         n = {r["toxic"]: r["count"] for r in for_terms.groupBy("toxic").count().collect()}

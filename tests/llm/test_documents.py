@@ -76,11 +76,13 @@ def test_toxicity_on_held_out_texts(spark, documents):
             for insult in rnd.sample(["blorgface", "zumpthead", "grackwit"], 2):
                 text.insert(rnd.randrange(30), insult)
         rows.append((i, " ".join(text), int(i % 5 == 0)))
-    model = toxicity.train(spark.createDataFrame(rows[:600], "doc_id long, text string, toxic int"))
+    labels = spark.createDataFrame([(i, toxic, "de", 1) for i, _, toxic in rows[:600]] + [(None, 1, "", 1), (5, None, "", 1)],
+                                   "doc_id long, toxic int, text string, place int")
+    model = toxicity.train(documents([r[:2] for r in rows]), labels)
     got = {r.doc_id: r.score for r in toxicity.score(documents([r[:2] for r in rows[600:]] + [(None, None)]), model).collect()}
     assert np.mean([(got[i] >= 0.5) == bool(toxic) for i, _, toxic in rows[600:]]) > 0.95 and got[None] < 0.5
     assert toxicity.keep_civil(documents([(1, "grackwit blorgface"), (2, None), (3, "")]), model).count() == 2
-    nothing = toxicity.train(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    nothing = toxicity.train(documents([(1, "any text")]), labels.limit(0))
     assert toxicity.score(documents([(1, "any text")]), nothing).first().score < 0.5
 
 
