@@ -62,11 +62,12 @@ def month_file(trips: DataFrame, service: Service, year: int, month: int) -> Dat
 
 # ---------------------------------------------------------------- stamping and merging
 
-def stamp_lineage(rows: DataFrame, service: Service, hash_kind: str = "full") -> DataFrame:
-    """Puts ``unique_row_id`` and ``filename`` in front of the trip columns."""
+def stamp_lineage(rows: DataFrame, service: Service, hash_kind: str = "full", *more) -> DataFrame:
+    """Puts ``unique_row_id`` and ``filename`` in front of the trip columns, and
+    ``more`` columns after them."""
     h = HASHES[hash_kind](rows, "VendorID", service.pickup, service.dropoff)
     return rows.select(h.alias("unique_row_id"), F.col("source_file").alias("filename"),
-                       *service.column_names)
+                       *service.column_names, *more)
 
 
 def target_columns(service: Service, hash_kind: str = "full", numeric: bool = False):
@@ -190,11 +191,15 @@ class Loader:
         """Loads every monthly file from ``first`` to ``last`` in one merge, with
         the result of loading them one by one in calendar order."""
         names = [self.service.file_name(y, m) for y, m in month_range(first, last)]
-        rows = trips.filter(F.col("source_file").isin(names)).select(
-            *self.service.column_names, "source_file")
-        stamped = stamp_lineage(rows, self.service, self.hash_kind)
+        self.load_files(trips.filter(F.col("source_file").isin(names)), file_order("source_file"))
+
+    def load_files(self, rows: DataFrame, order: F.Column) -> None:
+        """Merges the rows of many files (named in ``source_file``) at once, with the
+        result of loading the files one by one by ``order``, a number for each file."""
+        rows = rows.select(*self.service.column_names, "source_file", order.alias("_order"))
+        stamped = stamp_lineage(rows, self.service, self.hash_kind, "_order")
         touched = rows.select(self._partition_value().alias(self.partition[0]))
-        merge_insert_new(self.spark, self.table, self._typed(earliest_file_rows(stamped)),
+        merge_insert_new(self.spark, self.table, self._typed(earliest_file_rows(stamped, order=F.col("_order"))),
                          prune_on=self.partition[0], touched=touched)
 
     def stored(self) -> DataFrame:
@@ -212,13 +217,14 @@ def file_order(file_column: str = "filename") -> F.Column:
 
 
 def earliest_file_rows(stamped: DataFrame, key: str = "unique_row_id",
-                       file_column: str = "filename") -> DataFrame:
-    """Every row of the earliest monthly file that holds each key.
+                       file_column: str = "filename", order: F.Column | None = None) -> DataFrame:
+    """Every row of the earliest file that holds each key: by the month in its
+    name, or by ``order``, a number for each file.
 
     The per-key minimum is an integer, so it is a hash aggregate combined
     map-side: a key repeated across many rows costs one row per task in the
     shuffle."""
-    ordered = stamped.withColumn("_order", file_order(file_column))
+    ordered = stamped.withColumn("_order", file_order(file_column) if order is None else order)
     first = ordered.groupBy(key).agg(F.min("_order").alias("_first"))
     # No row's order is below its key's minimum, so this join needs the key alone.
     return (ordered.join(first, (ordered[key] == first[key]) & (ordered["_order"] <= first["_first"]),
