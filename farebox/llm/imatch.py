@@ -147,8 +147,8 @@ def _compare(lexicon: np.ndarray, ids: pa.Array, texts: list[str], following: li
 def compare_with_edits(docs: DataFrame, band: tuple[float, float] = BAND) -> DataFrame:
     """Fingerprints every text and a version whose last third comes from the next text.
 
-    The next text is that of the next smaller ``doc_id`` (of equal ids, by text; NULL
-    last), and after the last comes the first.  Returns ``doc_id``, ``n_chars``,
+    The next text is that of the next smaller ``doc_id`` (of equal ids, by a hash of the
+    text; NULL last), and after the last comes the first.  Returns ``doc_id``, ``n_chars``,
     ``edited_sha256`` (of the edited text in UTF-8), ``fingerprint``, ``edited_fingerprint`` and the likeness of the
     text's fingerprint to the edited text's (``near_edited``) and to the next text's
     (``near_next``).  NULL is empty text; texts without terms have equal fingerprints;
@@ -185,7 +185,7 @@ def compare_with_edits(docs: DataFrame, band: tuple[float, float] = BAND) -> Dat
             yield labelled(result, [text if head is None else None], [text])
 
     path = Workspace(spark, "fingerprints").path("pairs")
-    (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).orderBy(F.desc_nulls_last("doc_id"), "text")
+    (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).orderBy(F.desc_nulls_last("doc_id"), F.xxhash64("text"))
      .mapInArrow(walk, f"doc_id {kind}, {_RESULT}, part int, head string, tail string").write.parquet(path))
     pairs = spark.read.schema(f"doc_id {kind}, {_RESULT}, part int, head string, tail string").parquet(path)
 
