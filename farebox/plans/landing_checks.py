@@ -40,12 +40,17 @@ def find_ragged_rows(lines: DataFrame) -> DataFrame:
                       F.when(F.col("fields") < F.col("width"), "short").otherwise("long").alias("kind"))
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither headers nor blank, with their decoded ``text``
+    and number of ``fields``."""
+    t = lines.filter(F.col("line_no") > 1).withColumn("text", decoded_text("line"))
+    return t.filter(F.length(F.trim("text")) > 0).withColumn("fields", field_count(F.col("text")))
+
+
 def parse_landing_tolerant(lines: DataFrame) -> DataFrame:
     """Typed for-hire rows from landed lines: invalid bytes dropped, the header,
     blank lines and lines without exactly seven fields skipped."""
-    t = lines.filter(F.col("line_no") > 1).withColumn("text", decoded_text("line"))
-    t = t.filter(F.length(F.trim("text")) > 0)
-    t = t.filter(field_count(F.col("text")) == len(FHV_LANDING_FIELDS))
+    t = data_lines(lines).filter(F.col("fields") == len(FHV_LANDING_FIELDS))
     fields = parse_fields(F.col("text"), FHV_LANDING_FIELDS)
     return t.select("file_name", "line_no", *fhv_rows(fields))
 

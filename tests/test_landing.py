@@ -5,8 +5,10 @@ blank lines and cut-off rows."""
 import datetime as dt
 
 from farebox.plans.landing_checks import (
-    count_rows_per_file, find_invalid_utf8, find_ragged_rows, parse_landing_tolerant,
+    count_rows_per_file, data_lines, find_invalid_utf8, find_ragged_rows, parse_landing_tolerant,
 )
+from farebox.plans.fhv_landing import build_traveltime
+from farebox.workspace import Workspace
 
 HEADER = (b"dispatching_base_num,pickup_datetime,dropoff_datetime,PUlocationID,DOlocationID,"
           b"SR_Flag,Affiliated_base_number")
@@ -79,3 +81,15 @@ def test_read_lines_across_many_splits(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(i + 1, s) for i, s in enumerate(lines)]
+
+
+def test_unusable_lines_are_set_aside_with_their_reason(spark):
+    lines = _lines(spark).union(spark.createDataFrame(
+        [("f/b.csv", 3, b"B00007,no time,2019-02-01 00:00:00,1,2,,")], "file_name string, line_no long, line binary"))
+    zones = spark.createDataFrame([(i, "A", f"Z{i}") for i in range(1, 9)], "locationid long, borough string, zone string")
+    tables = build_traveltime(lines, zones, Workspace(spark, "t-landing"))
+    aside = sorted((r.file_name, r.line_no, r.reason) for r in tables["fhv_lines_aside"].collect())
+    assert aside == [("f/a.csv", 5, "too many fields"), ("f/a.csv", 7, "too few fields"), ("f/b.csv", 3, "no pickup time")]
+    assert tables["fhv_trips"].count() + len(aside) == data_lines(lines).count()
+    mart = {(r.pickup_zone, r.dropoff_zone): r.trip_duration_p90 for r in tables["fhv_zone_traveltime_p90"].collect()}
+    assert mart == {("Z1", "Z2"): 540.0, ("Z3", "Z4"): 600.0, ("Z7", "Z8"): None}

@@ -11,7 +11,10 @@ from farebox.streaming.jobs import (
 )
 from farebox.streaming.late import late_events, watermark_at_arrival
 from farebox.streaming.sinks import UpsertSink, run_stream
+from farebox.sinks.jdbc import KeyedTable
+from farebox.sources.jdbc import derby_url, scan_jdbc
 from farebox.streaming.topics import FileTopic
+from farebox.streaming.zone_activity import keep_zone_activity, read_zone_activity
 from farebox.workspace import Workspace
 
 
@@ -152,3 +155,45 @@ def test_upsert_sink_compaction_keeps_the_table(spark):
     sink.write_batch(spark.createDataFrame([("b", 7), ("c", 1)], schema), 2)
     sink.write_batch(spark.createDataFrame([("b", 7), ("c", 1)], schema), 2)
     assert sorted(map(tuple, sink.read().collect())) == [("a", 2), ("b", 7), ("c", 1)]
+
+
+def test_windows_do_not_depend_on_the_number_of_batches(spark):
+    ws = Workspace(spark, "t-batches")
+    values = ['{"test_data": %d, "event_timestamp": %d}' % (i % 3, 1709251200000 + 4000 * i) for i in range(80)]
+    topic = FileTopic(spark, ws.path("topic"), "test-topic")
+    topic.publish(_messages(spark, values).repartition(5), files=4)
+    got = {}
+    for name, files in (("one", None), ("four", 1)):
+        hits = tumbling_hit_counts(topic.read_stream(max_files_per_trigger=files))
+        got[name] = sorted(map(tuple, upsert_to_table(hits, ws, name, ["event_hour", "test_data"]).collect()))
+    assert len(spark.read.parquet(ws.path("four/batches")).select("batch").distinct().collect()) == 4
+    assert got["one"] == got["four"] and sum(r[2] for r in got["one"]) == 80
+
+
+def test_relational_table_survives_a_replayed_batch(spark):
+    url = derby_url(Workspace(spark, "t-keyed").local_path("db"))
+    table = KeyedTable(spark, url, "counts", ["k"])
+    schema = "k long, n long"
+    first, second = spark.createDataFrame([(1, 1), (2, 1)], schema), spark.createDataFrame([(2, 5), (3, 1)], schema)
+    table.create(first)
+    for batch_id, batch in ((0, first), (1, second), (1, second)):
+        table.write_batch(batch, batch_id)
+    assert sorted(map(tuple, scan_jdbc(spark, url, "counts").collect())) == [(1, 1), (2, 5), (3, 1)]
+
+
+def test_zone_activity_goes_on_after_a_restart(spark):
+    ws = Workspace(spark, "t-activity")
+    zones = spark.createDataFrame([(74, "A", "North"), (41, "A", "South")], "locationid long, borough string, zone string")
+    values = [_trip("2020-10-01 10:05:00"), _trip("2020-10-01 10:59:59"), _trip("2020-10-01 11:00:00", pu=41),
+              _trip("2020-10-01 10:20:00", pu=999), _trip("2020-10-01 10:30:00")]
+    messages = _messages(spark, values)
+    topic, url = FileTopic(spark, ws.path("topic"), "t"), derby_url(ws.local_path("db"))
+    topic.publish(messages.filter("msg_offset < 3"))
+    keep_zone_activity(topic.read_stream(), zones, url, ws.path("ck"))
+    topic.publish(messages.filter("msg_offset >= 3"))
+    for _ in range(2):
+        keep_zone_activity(topic.read_stream(), zones, url, ws.path("ck"), first_start=False)
+    rows = sorted((r.activity_hour.hour, r.locationid, r.zone, r.trips, r.trip_distance)
+                  for r in read_zone_activity(spark, url).collect())
+    assert rows == [(10, 74, "North", 3, 3.0), (11, 41, "South", 1, 1.0)]
+    assert scan_jdbc(spark, url, "zone_trips").count() == 4
