@@ -1,6 +1,6 @@
 """The corpus pipeline: from raw documents to packed training sequences.
 
-Toxic documents go, repeated line chunks are cut, one document of each group of
+Toxic documents go, repeated lines are cut, one document of each group of
 near-duplicates stays, documents that hold benchmark passages go, and the rest is
 packed.  Every stage's result is written below the session's checkpoint folder
 and read again by the next one, so a lost executor costs one stage at most.
@@ -22,8 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without repeated line chunks, with their new lengths."""
-    cut = line_dedup.remove_repeated_lines(docs, lines=3)
+    """Documents without repeated lines, with their new lengths."""
+    cut = line_dedup.remove_repeated_lines(docs)
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

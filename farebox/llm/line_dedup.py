@@ -1,9 +1,9 @@
-"""Removal of repeated multi-line chunks.
+"""Removal of repeated runs of lines.
 
-A text is split into chunks of lines where the rolling hash of two neighbouring
-line hashes says so, which depends on these lines only: text that was inserted
-or cut elsewhere does not move the other boundaries.  Chunks of two or more
-lines that occur anywhere earlier in the corpus, byte for byte, are removed.
+Every two neighbouring lines of a text are compared with those of the whole
+corpus, byte for byte.  A repeated passage of two lines or more consists of such
+pairs, which overlap, so together they cover it from its first to its last line,
+wherever it stands.
 """
 
 from __future__ import annotations
@@ -19,48 +19,36 @@ from farebox.llm.textblocks import RangeHash, byte_values, column_of, per_row
 _BREAK = 10
 
 
-def line_chunks(data: np.ndarray, offsets: np.ndarray, lines: int) -> Segments:
-    """The chunks of two or more lines; one line in ``lines`` may start a new one."""
+def line_pairs(data: np.ndarray, offsets: np.ndarray) -> Segments:
+    """Every two neighbouring lines of each text, from the first one's start to the second one's end."""
     full = np.flatnonzero(np.diff(offsets))
     breaks = np.flatnonzero(data == _BREAK) + 1
     # Lines start at each text's start and after each break, and end before the next one.
     starts = np.union1d(offsets[full], breaks[np.isin(breaks, offsets, invert=True)])
     following = np.r_[starts[1:], len(data)][:len(starts)]
     ends = following - (data[following - 1] == _BREAK)
-    hashes = RangeHash(byte_values(data)).of(starts, ends)
-    pair = hashes.copy()
-    pair[1:] += np.uint64(0x9E3779B97F4A7C15) * hashes[:-1]
-    pair = (pair ^ (pair >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    cut = (pair >> np.uint64(33)) % np.uint64(lines) == 0
-    # Every chunk has two lines at least: of neighbouring cuts the first holds, and
-    # none leaves a text's first or last line alone.
-    cut[1:] &= ~cut[:-1]
-    heads = np.searchsorted(starts, offsets[full])
-    cut[np.r_[heads + 1, len(starts)][:len(heads)].clip(max=max(len(starts) - 1, 0))] = False
-    cut[np.r_[heads[1:], len(starts)][:len(heads)] - 1] = False
-    cut[heads] = True
-    first = np.flatnonzero(cut)
-    last = np.r_[first[1:], len(starts)][:len(first)] - 1
-    first, last = first[last > first], last[last > first]
-    start, end = starts[first], ends[last]
+    row = np.searchsorted(offsets, starts, "right") - 1
+    first = np.flatnonzero(row[1:] == row[:-1])
+    start, end = starts[first], ends[first + 1]
     key = RangeHash(byte_values(data)).of(start, end)
-    return Segments(np.searchsorted(offsets, start, "right") - 1, start, end - start, key, np.zeros(len(key), bool))
+    return Segments(row[first], start, end - start, key, np.zeros(len(key), bool))
 
 
 def _nothing_more(parts: Parts):
-    """Chunks that share a key but not their bytes do not repeat."""
+    """Pairs that share a key but not their bytes do not repeat."""
     none = np.zeros(0, np.int64)
     return none, none, none
 
 
-def remove_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
-    """``docs`` with all rows and columns, where ``text`` has lost its repeated chunks.
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with all rows and columns, where ``text`` has lost its repeated lines.
 
-    Of equal chunks the first stays: that of the smallest ``doc_id``, or the first
-    in one text.  A removed chunk takes the line break after it along.  A text that
-    only held repeats becomes empty; NULL stays NULL.  A NULL ``doc_id`` comes
-    before all others, and rows that share an id are told apart by their text;
-    repeated rows get equal results.  An empty table stays empty.
+    A line goes if it and a neighbour, byte for byte, also follow each other
+    earlier: in a text of smaller ``doc_id``, or further up in the same text.  An
+    empty line is a line like any other.  Removed lines take the line break after
+    them along.  A text that only held repeats becomes empty; NULL stays NULL.  A
+    NULL ``doc_id`` comes before all others, and rows that share an id are told
+    apart by their text; repeated rows get equal results.  An empty table stays empty.
     """
     def cut(batches):
         for block, data, offsets, gone in cut_blocks(batches):
@@ -74,7 +62,4 @@ def remove_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
             fields[place] = pc.if_else(pc.is_null(fields[place]), pa.scalar(None, pa.string()), text)
             yield pa.RecordBatch.from_arrays(fields, [f.name for f in rows.type])
 
-    def split(data, offsets):
-        return line_chunks(data, offsets, lines)
-
-    return with_repeats(docs, split, _nothing_more, "line-dedup").mapInArrow(cut, docs.schema)
+    return with_repeats(docs, line_pairs, _nothing_more, "line-dedup").mapInArrow(cut, docs.schema)

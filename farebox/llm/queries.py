@@ -77,8 +77,8 @@ def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def remove_repeated_line_chunks(spark: SparkSession, root: str) -> DataFrame:
-    """All documents without the multi-line chunks that occur earlier."""
-    return line_dedup.remove_repeated_lines(read_table(spark, root, "documents"), lines=3)
+    """All documents without the runs of two lines or more that occur earlier."""
+    return line_dedup.remove_repeated_lines(read_table(spark, root, "documents"))
 
 
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
