@@ -7,9 +7,10 @@ class, which gets what the discounted unigrams leave.
 
 ``log p(w | v)`` is ``log a(v) + log p(w)``, plus a correction where the bigram was
 seen.  Words and bigrams that make up a millionth of the tokens or more, which
-are a million at most, are known to every worker.  All others stay in count tables
-on shared storage: texts send their keys to the parts of the tables, which send
-back sums per text.  As every such key is rare, no part has a hot key.
+are a million at most, are known to every worker.  All others stay in tables on
+shared storage, with the backoff weights of rare histories: texts send their keys
+to the parts of the tables, which send back sums per text.  As every such key is
+rare, no part has a hot key.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from farebox.llm.textblocks import LOWER, SPACED, flat, text_blocks, word_hashes, words
 from farebox.workspace import Workspace
@@ -49,7 +50,9 @@ class Model:
     backoff: np.ndarray         # log10 of a(v) by number
     pairs: np.ndarray           # sorted frequent bigrams, and their counts
     pair_counts: np.ndarray
-    table: str                  # key, n, pair
+    table: str                  # key, n, pair: words, and bigrams of frequent words
+    rare: str                   # history, word, n, total: bigrams with a rare word, and its count if it comes last
+    weights: str                # key, total, backoff: rare histories
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         seen = self.word_discounts[np.minimum(counts, DISCOUNTED + 1)] * counts / (self.tokens + 1)
@@ -107,6 +110,61 @@ def bigram_keys(vocabulary: np.ndarray, number: np.ndarray, bounds: np.ndarray)
     return history, np.where((history >= 0) & (number >= 0), history * (len(vocabulary) + 1) + number, -1)
 
 
+def open_pairs(tokens: np.ndarray, bounds: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of tokens that form a bigram with a rare word, their histories, and hashes of both."""
+    place = np.flatnonzero(keys < 0)
+    history = np.roll(tokens, 1)
+    history[bounds[:-1]] = START
+    return place, history[place], pair_hashes(history[place], tokens[place])
+
+
+def pair_hashes(history: np.ndarray, word: np.ndarray) -> np.ndarray:
+    x = history * np.uint64(0x9E3779B97F4A7C15) + word
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(32))).view(np.int64)
+
+
+def _count_open(docs: DataFrame, vocabulary) -> DataFrame:
+    """The bigrams with a rare word. They meet under that word, the second if both are rare."""
+    def count(batches):
+        for block in text_blocks(batches):
+            tokens, bounds = token_hashes(block.column("text"))
+            number = number_of(vocabulary.value, tokens)
+            place, history, hashes = open_pairs(tokens, bounds, bigram_keys(vocabulary.value, number, bounds)[1])
+            _, own, n = np.unique(hashes, return_index=True, return_counts=True)
+            word, history, last = tokens[place[own]], history[own], number[place[own]] < 0
+            rare, other = np.where(last, word, history), np.where(last, history, word)
+            yield pa.RecordBatch.from_arrays([pa.array(rare.view(np.int64)), pa.array(other.view(np.int64)), pa.array(last), pa.array(n)],
+                                             ["rare", "other", "last", "n"])
+
+    counted = (docs.select("text").mapInArrow(count, "rare long, other long, last boolean, n long").repartition("rare")
+               .groupBy("rare", "last", "other").agg(F.sum("n").alias("n"))
+               .withColumn("total", F.sum("n").over(Window.partitionBy("rare", "last"))))
+    return counted.select(F.expr("if(last, other, rare)").alias("history"), F.expr("if(last, rare, other)").alias("word"), "n", "total")
+
+
+def _weighed(rare: DataFrame, shared) -> DataFrame:
+    """Bigrams with a rare word: ``seen`` is the discounted count, ``backed`` the word's own probability.
+
+    ``number`` is that of a frequent history or -1, ``given`` what the history takes from the correction.
+    """
+    def weigh(batches):
+        m = shared.value
+        for batch in batches:
+            history, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("history", "word"))
+            n, total = (batch.column(c).to_numpy() for c in ("n", "total"))
+            known, number = number_of(m.words, word), number_of(m.words, history)
+            number[history == START] = len(m.words)
+            backed = m.word_probability(np.where(known >= 0, m.counts[known], total))
+            seen = m.pair_discounts[np.minimum(n, DISCOUNTED + 1)] * n
+            given = np.where(number >= 0, m.backoff[number] + np.log10(m.counts[number] + 1), 0)
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, (history.view(np.int64), number, pair_hashes(history, word), n, seen, backed, given))],
+                ["history", "number", "key", "n", "seen", "backed", "given"])
+
+    return rare.mapInArrow(weigh, "history long, number long, key long, n long, seen double, backed double, given double")
+
+
 def _counted(docs: DataFrame, keys_of) -> DataFrame:
     """``key`` and ``n`` over all texts; a task sums what it can hold before the shuffle."""
     def count(batches):
@@ -133,7 +191,8 @@ def _counted(docs: DataFrame, keys_of) -> DataFrame:
 def train(docs: DataFrame) -> Model:
     """Counts the words and bigrams of every ``text``; NULL is empty text, which is one end."""
     spark = docs.sparkSession
-    table = Workspace(spark, "language-model").path("counts")
+    space = Workspace(spark, "language-model")
+    table = space.path("counts")
 
     def of_counts(rows: DataFrame) -> dict[int, int]:
         return {r["n"]: r["count"] for r in rows.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
@@ -152,7 +211,8 @@ def train(docs: DataFrame) -> Model:
     word_discounts = discounts(numbers := of_counts(unigrams))
     lost = sum(n * r * (1 - word_discounts[r]) for r, n in numbers.items() if r <= DISCOUNTED)
     model = Model(total["n"], total["v"], vocabulary, counts, word_discounts, np.ones(DISCOUNTED + 2), (lost + 1) / (total["n"] + 1),
-                  np.zeros(len(counts)), np.zeros(0, np.int64), np.zeros(0, np.int64), table)
+                  np.zeros(len(counts)), np.zeros(0, np.int64), np.zeros(0, np.int64), table,
+                  space.path("rare-bigrams"), space.path("backoff-weights"))
     known = spark.sparkContext.broadcast(vocabulary)
 
     def pairs_of(text):
@@ -162,7 +222,9 @@ def train(docs: DataFrame) -> Model:
 
     _counted(docs, pairs_of).write.parquet(f"{table}/pair=1")
     bigrams = spark.read.parquet(f"{table}/pair=1")
-    model.pair_discounts = discounts(of_counts(bigrams))
+    _count_open(docs, known).write.parquet(model.rare)
+    rare = spark.read.parquet(model.rare)
+    model.pair_discounts = discounts(of_counts(bigrams.select("n").union(rare.select("n"))))
     shared = spark.sparkContext.broadcast(model)
 
     def masses(batches):
@@ -177,8 +239,19 @@ def train(docs: DataFrame) -> Model:
 
     mass = (bigrams.select("key", "n").mapInArrow(masses, "v long, seen double, backed double")
             .groupBy("v").agg(F.sum("seen").alias("seen"), F.sum("backed").alias("backed")).toArrow())
-    model.backoff[mass.column("v").to_numpy()] = np.log10(
-        (1 - mass.column("seen").to_numpy()) / (1 - mass.column("backed").to_numpy()))
+    weighed = _weighed(rare, shared)
+    more = (weighed.where("number >= 0").groupBy("number")
+            .agg(F.sum("seen").alias("seen"), F.sum("backed").alias("backed")).toArrow())
+    (weighed.where("number < 0").groupBy(F.col("history").alias("key"))
+     .agg(F.sum("n").alias("total"), F.sum("seen").alias("seen"), F.sum("backed").alias("backed"))
+     .selectExpr("key", "total", "log10((1 - seen / (total + 1)) / (1 - backed)) as backoff").write.parquet(model.weights))
+    left, backed_off = np.ones(len(model.counts)), np.ones(len(model.counts))
+    left[mass.column("v").to_numpy()] -= mass.column("seen").to_numpy()
+    backed_off[mass.column("v").to_numpy()] -= mass.column("backed").to_numpy()
+    v = more.column("number").to_numpy()
+    left[v] -= more.column("seen").to_numpy() / (model.counts[v] + 1)
+    backed_off[v] -= more.column("backed").to_numpy()
+    model.backoff = np.log10(left / backed_off)
     keys, counts = frequent(bigrams, total["n"])
     model.pairs, model.pair_counts = keys[np.argsort(keys)], counts[np.argsort(keys)]
     return model
@@ -201,8 +274,8 @@ def _requests(model: Model, block: pa.RecordBatch, number: int, shards: int) ->
     history, keys = bigram_keys(model.words, word, bounds)
     frequent = word >= 0
     counts = model.counts[word[frequent]]
-    base = np.bincount(row[frequent], model.base(counts), n)
-    score = np.bincount(row[frequent], np.log10(model.word_probability(counts)), n)
+    base = np.bincount(row[frequent], model.base(counts), n).astype(float)
+    score = np.bincount(row[frequent], np.log10(model.word_probability(counts)), n).astype(float)
     score += np.bincount(row, np.where(history >= 0, model.backoff[history], 0), n)
     place = number_of(model.pairs, keys)
     met = place >= 0
@@ -210,13 +283,15 @@ def _requests(model: Model, block: pa.RecordBatch, number: int, shards: int) ->
     yield {"block": number, "ids": block.column("doc_id").to_pylist(), "tokens": np.diff(bounds), "place": np.arange(n),
            "known": np.bincount(row[frequent], minlength=n), "base": base, "score": score, "shard": -1}
     rare_pair = (keys >= 0) & ~met
-    for pair, own, values in ((0, row[~frequent], tokens[~frequent].view(np.int64)), (1, row[rare_pair], keys[rare_pair])):
+    place, _, hashes = open_pairs(tokens, bounds, keys)
+    for kind, own, values in ((0, row[~frequent], tokens[~frequent].view(np.int64)), (1, row[rare_pair], keys[rare_pair]),
+                              (2, row[place], hashes)):
         shard = values % shards
         by = np.lexsort((values, shard))
         own, values, shard = own[by].astype(np.int32), values[by], shard[by]
         cuts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]][:len(shard)])
         for a, b in zip(cuts, np.r_[cuts[1:], len(shard)]):
-            yield {"block": number, "shard": 2 * int(shard[a]) + pair, "n": int(b - a),
+            yield {"block": number, "shard": 3 * int(shard[a]) + kind, "n": int(b - a),
                    "keys": _pack(values[a:b]), "places": _pack(own[a:b])}
 
 
@@ -246,20 +321,23 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def answer(requests: pa.Table, table: pa.Table) -> pa.Table:
         m, rows = shared.value, []
-        keys, counts = table.column("key").to_numpy(), table.column("n").to_numpy()
+        keys, counts, values = (table.column(c).to_numpy() for c in ("key", "n", "value"))
         by = np.argsort(keys)
-        keys, counts = keys[by], counts[by]
+        keys, counts, values = keys[by], counts[by], values[by]
         for r in requests.to_pylist():
             own, place = _unpack(r["keys"], r["n"], np.int64), _unpack(r["places"], r["n"], np.int32)
             found = number_of(keys, own)
             some, at = np.unique(place, return_inverse=True)
-            if r["shard"] % 2:
-                met = found >= 0
-                value = np.bincount(at[met], m.correction(own[met], counts[found[met]]), len(some))
+            met = found >= 0
+            if r["shard"] % 3:
+                gain = m.correction(own[met], counts[found[met]]) if r["shard"] % 3 == 1 else values[found[met]]
+                value = np.bincount(at[met], gain, len(some))
                 known = base = np.zeros(len(some))
             else:
-                n = np.where(found >= 0, counts[found] if len(counts) else 0, 0)
-                known, base, value = (np.bincount(at, x, len(some)) for x in (n > 0, m.base(n), np.log10(m.word_probability(n))))
+                # Every word is also the history of what follows it.
+                n, backoff = np.zeros(len(own), np.int64), np.zeros(len(own))
+                n[met], backoff[met] = counts[found[met]], values[found[met]]
+                known, base, value = (np.bincount(at, x, len(some)) for x in (n > 0, m.base(n), np.log10(m.word_probability(n)) + backoff))
             rows.append({"block": r["block"], "place": some, "known": known.astype(np.int64), "base": base, "score": value})
         return pa.Table.from_pylist(rows, schema=pa.schema(sums))
 
@@ -273,9 +351,17 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         return pa.table([pa.array(first["ids"], pa.int64()), pa.array(first["tokens"], pa.int64()), pa.array(known.astype(np.int64)),
                          pa.array(base), pa.array(value)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
-    # Only the rare keys are looked up here, and those of a shard meet its part of the table.
+    # Only the rare keys are looked up here, and those of a shard meet its part of the tables.
     counts = spark.read.parquet(model.table).where(F.col("n") < FREQUENT * model.tokens)
-    table = counts.select((2 * F.pmod("key", F.lit(shards)) + F.col("pair")).cast("int").alias("shard"), "key", "n")
+    weights = spark.read.parquet(model.weights)
+    weighed = _weighed(spark.read.parquet(model.rare), shared).withColumn("value", F.expr("log10(seen) - log10(backed) - given"))
+    after_rare = (weighed.where("number < 0").select("history", "key", "value")
+                  .join(weights.select(F.col("key").alias("history"), "total", "backoff"), "history")
+                  .selectExpr("2 as kind", "key", "0L as n", "value - backoff - log10(total + 1) as value"))
+    entries = (counts.where("pair = 0").join(weights, "key", "left").selectExpr("0 as kind", "key", "n", "coalesce(backoff, 0D) as value")
+               .union(counts.where("pair = 1").selectExpr("1 as kind", "key", "n", "0D as value"))
+               .union(weighed.where("number >= 0").selectExpr("2 as kind", "key", "0L as n", "value")).union(after_rare))
+    table = entries.select((3 * F.pmod("key", F.lit(shards)) + F.col("kind")).cast("int").alias("shard"), "key", "n", "value")
     answers = (asked.where("shard >= 0").select("shard", "block", "n", "keys", "places").groupBy("shard")
                .cogroup(table.groupBy("shard")).applyInArrow(answer, _SUMS))
     return (asked.where("shard < 0").select(answers.columns).union(answers).groupBy("block")

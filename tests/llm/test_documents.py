@@ -118,6 +118,18 @@ def test_language_model_sums_to_one_and_beats_single_words(spark, documents, mon
         assert all(r.score > r.base_score and r.n_tokens == 41 for r in fresh)
 
 
+def test_rare_words_are_predicted_from_their_history(documents, monkeypatch):
+    rnd = random.Random(4)
+    texts = [(i, " ".join(rnd.choice(["a b", "c", f"r{rnd.randint(0, 40)} s{rnd.randint(0, 9)}"]) for _ in range(30))) for i in range(50)]
+    fresh = documents(texts[:5] + [(100, "r1 s1 never r2 r3 a"), (101, ""), (102, "s3")])
+    scores = []
+    # The bound only says where counts are kept, not which are used.
+    for frequent in (1e-6, 0.01, 0.05):
+        monkeypatch.setattr(katz, "FREQUENT", frequent)
+        scores.append({r.doc_id: r.score for r in katz.score(fresh, katz.train(documents(texts))).collect()})
+    assert scores[1] == pytest.approx(scores[0]) and scores[2] == pytest.approx(scores[0])
+
+
 def test_fingerprints_of_edited_texts(documents, odd_texts):
     pairs = [(i, t) for i, t in dict(odd_texts).items() if i is not None]
     got = {r.doc_id: r for r in imatch.compare_with_edits(documents(pairs), band=(0.0, 1.0)).collect()}
