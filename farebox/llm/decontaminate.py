@@ -4,7 +4,8 @@ The index is partitioned by documents: each block of texts keeps the sorted
 positions of the benchmark's words in it.  A window of benchmark words is looked
 up from its rarest word: the word's positions, moved back by its place in the
 window, are the possible starts, and the other words' positions are intersected
-with them one by one.  Benchmark words go to the workers in passes of bounded
+with them one by one.  Where words may be missing, one word more than may be
+missing is looked up, so that one of them is there.  Benchmark words go to the workers in passes of bounded
 size, so neither side has to fit in memory.
 """
 
@@ -73,56 +74,77 @@ class BlockIndex:
         self.bounds = np.zeros(len(vocabulary) + 1, np.int64)
         np.cumsum(np.bincount(self.codes[self.known], minlength=len(vocabulary)), out=self.bounds[1:])
 
-    def candidates(self, windows: Windows, batch: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(window, start) for each position of each window's rarest word, moved back by its place."""
-        counts = np.diff(self.bounds)
-        rarity = np.where(windows.codes >= 0, counts[windows.codes], np.iinfo(np.int64).max)
-        place = rarity.argmin(1)
-        each = np.arange(len(place))
-        rarest, postings = windows.codes[each, place], rarity[each, place]
+    def candidates(self, windows: Windows, each: np.ndarray, place: np.ndarray,
+                   batch: int = 2_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(window, start) for each position of the word at ``place`` of each window, moved back by it."""
+        word = windows.codes[each, place]
+        postings = np.diff(self.bounds)[word]
         sums = np.cumsum(postings)
         low = 0
         while low < len(each):
             before = sums[low - 1] if low else 0
             high = max(low + 1, int(np.searchsorted(sums, before + batch, "right")))
             n = postings[low:high]
-            window = np.repeat(each[low:high], n)
-            nth = np.arange(len(window)) - np.repeat(np.cumsum(n) - n, n)
-            start = self.postings[self.bounds[rarest[window]] + nth] - place[window]
-            home = self.row[start + place[window]]
-            fits = (start >= self.first[home]) & (start + windows.lengths[window] <= self.first[home + 1])
-            yield window[fits], start[fits]
+            own = np.repeat(np.arange(low, high), n)
+            nth = np.arange(len(own)) - np.repeat(np.cumsum(n) - n, n)
+            yield each[own], self.postings[self.bounds[word[own]] + nth] - place[own]
             low = high
 
-    def phrases(self, windows: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Exact matches as (window, start), then proximity matches as (window, start)."""
-        exact, near = [], []
-        for window, start in self.candidates(windows):
-            match = np.ones(len(window), bool)
+    def phrases(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+        """Exact matches as (window, start)."""
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        place = self._rarity(windows).argmin(1)
+        for window, start in self.candidates(windows, np.arange(len(place)), place):
+            home = self.row[start + place[window]]
+            fits = (start >= self.first[home]) & (start + windows.lengths[window] <= self.first[home + 1])
+            window, start = window[fits], start[fits]
             for i in range(windows.codes.shape[1]):
-                match[match] = (windows.codes[window[match], i] == -1) | (
-                    self.codes[np.minimum(start[match] + i, len(self.codes) - 1)] == windows.codes[window[match], i])
-            exact.append((window[match], start[match]))
-            window, start = window[~match], start[~match]
-            close = self._close(windows, window, start)
-            near.append((window[close], start[close]))
-        none = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        return tuple(np.concatenate(part) for found in (exact, near) for part in zip(*(found or none)))
-
-    def _close(self, windows: Windows, window: np.ndarray, start: np.ndarray) -> np.ndarray:
-        """Whether enough of a window's words lie within SLACK words of their places, in the same text."""
-        if not len(window):
-            return np.zeros(0, bool)
-        home = self.row[start]
-        near = np.zeros(len(window), np.int64)
+                match = (windows.codes[window, i] == -1) | (
+                    self.codes[np.minimum(start + i, len(self.codes) - 1)] == windows.codes[window, i])
+                window, start = window[match], start[match]
+            found.append((window, start))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def proximities(self, windows: Windows) -> np.ndarray:
+        """Distinct (row, window) where enough of a window's words lie within SLACK words of their places."""
+        found = [np.zeros((0, 2), np.int64)]
+        missing = windows.lengths - np.ceil(NEAR_SHARE * windows.lengths).astype(np.int64)
+        rarest = self._rarity(windows).argsort(1, kind="stable")
+        for nth in range(int(missing.max(initial=-1)) + 1):
+            each = np.flatnonzero(missing >= nth)
+            place = np.zeros(len(missing), np.int64)
+            place[each] = rarest[each, nth]
+            for window, start in self.candidates(windows, each, place[each]):
+                row = self.row[start + place[window]]
+                # The looked-up word may itself be off its place, and the others off to the other side.
+                own = self._close(windows, window, start, row, missing, 2 * SLACK)
+                window, start, row = window[own], start[own], row[own]
+                for shift in range(-SLACK, SLACK + 1):
+                    own = self._close(windows, window, start + shift, row, missing, SLACK)
+                    found.append(np.unique(np.c_[row[own], window[own]], axis=0))
+        return np.unique(np.concatenate(found), axis=0)
+
+    def _rarity(self, windows: Windows) -> np.ndarray:
+        """How often each word of each window occurs in the block; places beyond an item come last."""
+        if not len(windows.vocabulary):
+            return np.zeros(windows.codes.shape, np.int64)
+        return np.where(windows.codes >= 0, np.diff(self.bounds)[windows.codes], np.iinfo(np.int64).max)
+
+    def _close(self, windows: Windows, window: np.ndarray, start: np.ndarray, row: np.ndarray,
+               missing: np.ndarray, slack: int) -> np.ndarray:
+        """Indices of starts with no more than the ``missing`` words of their window beyond ``slack`` words
+        of their places, in the same text."""
+        own, left = np.arange(len(window)), missing[window]
         for i in range(windows.codes.shape[1]):
-            wanted, found = windows.codes[window, i], np.zeros(len(window), bool)
-            for shift in range(-SLACK, SLACK + 1):
-                at = start + i + shift
-                inside = (at >= self.first[home]) & (at < self.first[home + 1])
-                found |= inside & (self.codes[np.where(inside, at, 0)] == wanted)
-            near += found & (wanted >= 0)
-        return near >= np.ceil(NEAR_SHARE * windows.lengths[window])
+            wanted = windows.codes[window[own], i]
+            met = wanted < 0
+            for shift in range(-slack, slack + 1):
+                at = start[own] + i + shift
+                inside = (at >= self.first[row[own]]) & (at < self.first[row[own] + 1])
+                met |= inside & (self.codes[np.where(inside, at, 0)] == wanted)
+            left[own] -= ~met
+            own = own[left[own] >= 0]
+        return own
 
 
 def _passes(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str]]]:
@@ -144,7 +166,7 @@ def _look_up(windows: Windows, block: pa.RecordBatch) -> pa.RecordBatch:
     column = block.column("text")
     index = BlockIndex(windows.vocabulary, column)
     first, count, n = index.first, len(column), len(index.codes)
-    window, start, near_window, near_start = index.phrases(windows)
+    window, start = index.phrases(windows)
     change = np.zeros(n + 1, np.int64)
     np.add.at(change, start, 1)
     np.add.at(change, start + windows.lengths[window], -1)
@@ -169,7 +191,9 @@ def _look_up(windows: Windows, block: pa.RecordBatch) -> pa.RecordBatch:
         if windows.item_ids[item] is not None:
             found[row].add(windows.item_ids[item])
     near = block.column("n_near").to_numpy(zero_copy_only=False).copy()
-    np.add.at(near, np.unique(np.c_[index.row[near_start], near_window], axis=0)[:, 0], 1)
+    row, near_window = index.proximities(windows).T
+    exact = np.isin(row * len(windows.items) + near_window, index.row[start] * len(windows.items) + window)
+    np.add.at(near, row[~exact], 1)
     return pa.RecordBatch.from_arrays(
         [block.column("doc_id"), column, pa.array(np.diff(first)), pa.array(per_row(first, hit)), pa.array(near),
          pa.array([sorted(ids) for ids in found], pa.list_(pa.string())), pa.array(spans, block.column("spans").type)],
@@ -181,7 +205,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
 
     Words are runs of ASCII letters and digits and of characters beyond ASCII,
     A-Z in lower case.  Returns per row ``doc_id``, ``n_words``, ``n_hit`` (words
-    inside a matching window), ``n_near`` (windows that match in proximity only),
+    inside a matching window), ``n_near`` (windows that the text holds in proximity only),
     ``item_ids`` (of items with matching windows, sorted) and ``spans`` of hit
     words.  NULL texts and items have no words; items with equal ids count once
     and a NULL id is not listed; repeated rows give equal results; other columns
@@ -216,7 +240,7 @@ def keep_clean(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFr
         def keep(batches, windows=windows):
             for block in text_blocks(batches):
                 index = BlockIndex(windows.value.vocabulary, block.column("text"))
-                _, start, _, _ = index.phrases(windows.value)
+                _, start = index.phrases(windows.value)
                 clean = np.ones(block.num_rows, bool)
                 clean[index.row[start]] = False
                 yield block.filter(pa.array(clean))

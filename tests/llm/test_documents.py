@@ -57,6 +57,22 @@ def test_benchmark_passages(spark, documents, monkeypatch, pass_words):
     assert decontaminate.find_passages(docs, benchmark.limit(0)).agg({"n_hit": "sum"}).first()[0] == 0
 
 
+def test_proximity_does_not_depend_on_which_words_are_missing(spark, documents):
+    words = [f"w{i}" for i in range(10)]
+    benchmark = spark.createDataFrame([("a", " ".join(words))], "item_id string, text string")
+    texts = {}
+    for i in range(10):
+        for j in range(i, 10):
+            texts[10 * i + j] = " ".join("other" if k in (i, j) else w for k, w in enumerate(words))
+    texts[100] = " ".join("other" if k in (1, 4, 7) else w for k, w in enumerate(words))
+    texts[101] = " ".join(words)
+    texts[102] = "w2 w1 w0 w5 w4 w3 w8 w7 w6 w9"
+    # Alone in its block or not, a text has the same matches.
+    for parts in (1, 60):
+        found = decontaminate.find_passages(documents(texts.items()).repartition(parts), benchmark).collect()
+        assert {r.doc_id: r.n_near for r in found} == {i: int(i not in (100, 101)) for i in texts}
+
+
 def test_misspelled_terms_match_and_ordinary_words_do_not():
     lexicon = toxicity.build_lexicon(["rascal", "vill*"], frozenset({"rascals"}))
     import pyarrow as pa
