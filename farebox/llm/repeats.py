@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ class Segments:
     key: np.ndarray
     loops: np.ndarray
 
+    def take(self, own: np.ndarray) -> Segments:
+        return Segments(self.row[own], self.start[own], self.size[own], self.key[own], self.loops[own])
+
 
 @dataclass
 class Parts:
@@ -109,6 +113,14 @@ def _order(*keys: np.ndarray) -> np.ndarray:
     return rank
 
 
+def _once(*keys: np.ndarray) -> np.ndarray:
+    """Marks one of the places that agree in all keys, so that a repeated row is not its own repeat."""
+    by = np.lexsort(keys)
+    once = np.ones(len(by), bool)
+    once[by[1:]] = np.any([key[by][1:] != key[by][:-1] for key in keys], axis=0)
+    return once
+
+
 def _settle(text: bytes, found: Segments, order: np.ndarray) -> np.ndarray:
     """Marks segments that are equal, byte for byte, to an earlier one of the same block."""
     hashes = RangeHash(byte_values(np.frombuffer(text, np.uint8))).of(found.start, found.start + found.size)
@@ -128,8 +140,9 @@ def _marks(keyed: DataFrame, split: Splitter) -> DataFrame:
     def mark(batches):
         for block in text_blocks(batches):
             data, offsets = flat(block.column("text"))
-            found = split(data, offsets)
             ord_, tag = (block.column(c).to_numpy() for c in ("ord", "tag"))
+            found = split(data, offsets)
+            found = found.take(np.flatnonzero(_once(ord_, tag)[found.row]))
             settled = _settle(data.tobytes(), found, _order(ord_, tag)[found.row] << 32 | found.start)
             # Settled segments need no company: their own places spread them.
             key = np.where(settled, (found.start.astype(np.uint64) + tag.view(np.uint64)[found.row]) * np.uint64(0x9E3779B97F4A7C15), found.key)
@@ -146,7 +159,7 @@ def _marks(keyed: DataFrame, split: Splitter) -> DataFrame:
 def _candidates(keyed: DataFrame, marks: DataFrame) -> DataFrame:
     """The open segments with their bytes."""
     own = (marks.where("not settled").groupBy("ord", "tag")
-           .agg(F.collect_list(F.struct("key", "at", "size", "loops")).alias("marks")).hint("shuffle_hash"))
+           .agg(F.collect_set(F.struct("key", "at", "size", "loops")).alias("marks")).hint("shuffle_hash"))
 
     def extract(batches):
         for batch in batches:
@@ -192,9 +205,9 @@ def _whole_keys(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Ta
 
 def _resolve(table: pa.Table, resolve: Resolver) -> list[np.ndarray]:
     """(ord, tag, at, size) of what repeats among the segments of some keys."""
-    key, ord_, tag, at = (table.column(c).to_numpy() for c in ("key", "ord", "tag", "at"))
-    loops = table.column("loops").to_numpy()
-    parts = table.column("part").to_pylist()
+    once = _once(*(table.column(c).to_numpy() for c in ("ord", "tag", "at")))
+    key, ord_, tag, at, loops = (table.column(c).to_numpy()[once] for c in ("key", "ord", "tag", "at", "loops"))
+    parts = list(compress(table.column("part").to_pylist(), once))
     order = _order(ord_, tag, at)
     first: dict[bytes, int] = {}
     by_order = np.argsort(order)

@@ -77,3 +77,13 @@ def test_shared_lines_are_removed_wherever_they_stand(documents):
     assert [x for x in left if x.startswith("own")] == (own(2) + "\n" + own(3)).split("\n")
     assert sum(x.startswith("shared") for x in left) < 12
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_a_repeated_row_is_not_its_own_repeat(documents, parts):
+    first = "\n".join(f"line {i} of a text whose row comes twice" for i in range(20))
+    docs = documents([(1, first), (1, first), (2, first), (None, first[::-1]), (None, first[::-1])]).repartition(parts)
+    want = {(1, first), (2, ""), (None, first[::-1])}
+    assert {(r.doc_id, r.text) for r in remove_repeated_lines(docs).collect()} == want
+    assert {(r.doc_id, bytes(r.kept).decode()) for r in remove_repeated_bytes(docs).collect()} == want
+    assert {(r.doc_id, r.kept) for r in remove_repeated_words(docs).collect()} == {(i, " ".join(t.split())) for i, t in want}
