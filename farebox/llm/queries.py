@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from farebox.llm import (
-    decontaminate, imatch, katz, line_dedup, packing, simhash_dedup, substring_dedup, suffix_dedup, toxicity,
-    url_filter,
+    decontaminate, fill_in_middle, imatch, katz, line_dedup, packing, quality, simhash_dedup, substring_dedup,
+    suffix_dedup, toxicity, url_filter,
 )
 from farebox.sources.tables import read_table
+from farebox.workspace import Workspace
 
 #: Host and path patterns that decide before the URL classifier.
 URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
@@ -95,3 +96,24 @@ def score_with_language_model(spark: SparkSession, root: str) -> DataFrame:
     return katz.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def rearrange_for_infilling(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle texts of all documents, as digests, each with the text rebuilt from it."""
+    done = fill_in_middle.rearrange(read_table(spark, root, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return done.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                       F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; ``held_out`` marks those that the model never saw."""
+    path = Workspace(spark, "quality").path("statistics")
+    quality.document_statistics(read_table(spark, root, "documents")).write.parquet(path)
+    statistics = spark.read.parquet(path)
+    labels = read_table(spark, root, "labels").where(_remainder("doc_id", 5) != 0)
+    model = quality.train(statistics, labels.select("doc_id", F.col("quality").alias("label")))
+    held_out = F.coalesce(_remainder("doc_id", 5) == 0, F.lit(False))
+    return quality.score(statistics, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
