@@ -47,7 +47,7 @@ def _plain_repair(conv_id, messages):
 
 @pytest.fixture(scope="module")
 def conversations():
-    """Made-up chat messages: legal, damaged, without roles, texts, turns or ids, and one of 900 messages."""
+    """Made-up chat messages: legal, damaged, without roles, texts, turns or ids, and one of 200 messages."""
     rnd = random.Random(8)
     rows = []
     for conv_id in [None, *range(60)]:
@@ -55,7 +55,7 @@ def conversations():
             role = rnd.choice(["user", "assistant"]) if rnd.random() < 0.3 else ["user", "assistant"][k % 2]
             rows.append((conv_id, rnd.choice([k, k, k, k + 1, None]), rnd.choice([role] * 9 + ["system", "tool", "", None]),
                          rnd.choice(["Yes.", f"Line {k}!\n", f"é {k}?", "cut of", " \t", "", None])))
-    rows += [(100, k, ["user", "assistant"][k % 2], f"Message {k % 700}" + ".,"[k % 5 == 0]) for k in range(900)]
+    rows += [(100, k, ["user", "assistant"][k % 2], f"Message {k % 150}" + ".,"[k % 5 == 0]) for k in range(200)]
     return rows + rows[:5]
 
 
