@@ -29,8 +29,10 @@ _SPACE = ("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u
 _RUNS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: A text that holds one of these is split at whole runs of white space instead of at each space.
 _MIXED = [c + " " for c in _SPACE] + [" \n", "\n\n", " \0"]
-#: Chunks whose ids a worker remembers before it forgets them all.
-REMEMBERED = 1_000_000
+#: Bytes of chunks and their ids that a worker remembers before it forgets them all.
+REMEMBERED = 48 << 20
+#: Bytes that Python needs for a remembered chunk beside its text and ids.
+_ENTRY = 160
 
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
@@ -45,7 +47,7 @@ class ChunkEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        self.remembered = 0
 
     @staticmethod
     def chunks(text: str) -> list[str]:
@@ -70,11 +72,13 @@ class ChunkEncoder(dict):
             part = new[low:low + 20_000]
             for chunk, e in zip(part, self.tokenizer.encode_batch_fast(
                     [self.written(c) for c in part], add_special_tokens=False)):
-                self[chunk] = array("I", e.ids).tobytes()
+                self[chunk] = ids = array("I", e.ids).tobytes()
+                self.remembered += _ENTRY + len(chunk) + len(ids)
         for own in split:
             yield b"".join(map(self.__getitem__, own))
-        if len(self) > REMEMBERED:
+        if self.remembered > REMEMBERED:
             self.clear()
+            self.remembered = 0
 
 
 @lru_cache(maxsize=1)

@@ -26,7 +26,6 @@ LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256).astype(np.uint64)
-_powers: dict[int, np.ndarray] = {}
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
@@ -80,33 +79,56 @@ def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def _power_table(n: int, base: int) -> np.ndarray:
-    table = _powers.get(base)
-    if table is None or len(table) < n:
-        table = np.full(max(n, BLOCK_BYTES + 65536), base, np.uint64)
+class Powers:
+    """Powers of a base modulo 2**64, each the product of an entry of two short tables."""
+
+    BITS = 12
+
+    def __init__(self, base: int):
+        self.low = self._table(base)
+        self.high = self._table(pow(base, 1 << self.BITS, 2**64))
+
+    def _table(self, base: int) -> np.ndarray:
+        table = np.full(1 << self.BITS, base, np.uint64)
         table[0] = 1
-        _powers[base] = table = np.cumprod(table, dtype=np.uint64)
-    return table[:n]
+        return np.cumprod(table, dtype=np.uint64)
+
+    def at(self, exponents: np.ndarray) -> np.ndarray:
+        """Of any exponents below 2**36."""
+        found = self.low[exponents & 4095]
+        if len(exponents) and exponents.max() >> 24:
+            found *= Powers(int(self.high[-1]) * int(self.high[1]) % 2**64).low[exponents >> 24]
+        found *= self.high[(exponents >> self.BITS) & 4095]
+        return found
+
+    def scale(self, values: np.ndarray, out: np.ndarray) -> None:
+        """Multiplies each value by the power of its index."""
+        for low in range(0, len(values), 1 << self.BITS):
+            part = slice(low, min(low + (1 << self.BITS), len(values)))
+            factor = self.at(np.array([low]))[0]
+            np.multiply(values[part], self.low[:part.stop - low] * factor, out=out[part])
+
+
+_FORWARD, _BACKWARD = Powers(_BASE), Powers(pow(_BASE, -1, 2**64))
 
 
 class RangeHash:
     """64-bit polynomial hashes of any ranges of a sequence, equal for equal ranges."""
 
     def __init__(self, values: np.ndarray):
-        n = len(values)
-        self.sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(values * _power_table(n, _BASE), out=self.sums[1:])
-        self.inverse = _power_table(n + 1, pow(_BASE, -1, 2**64))
+        self.sums = np.zeros(len(values) + 1, np.uint64)
+        _FORWARD.scale(values, out=self.sums[1:])
+        np.cumsum(self.sums, out=self.sums)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return (self.sums[ends] - self.sums[starts]) * self.inverse[starts]
+        return (self.sums[ends] - self.sums[starts]) * _BACKWARD.at(starts)
 
     def rolling(self, width: int) -> np.ndarray:
         """The hash of each range of ``width`` values, by its start."""
-        n = len(self.sums) - width
-        if n <= 0:
-            return np.zeros(0, np.uint64)
-        return (self.sums[width:] - self.sums[:n]) * self.inverse[:n]
+        n = max(0, len(self.sums) - width)
+        hashes = self.sums[width:] - self.sums[:n]
+        _BACKWARD.scale(hashes, out=hashes)
+        return hashes
 
 
 def byte_values(data: np.ndarray) -> np.ndarray:

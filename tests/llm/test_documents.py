@@ -167,8 +167,8 @@ def test_packing_round_trip(documents, odd_texts):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = Tokenizer.from_file(path)
-    encoder.encode_special_tokens = True
-    pairs = [(i, t) for i, t in enumerate([t for _, t in odd_texts] + ["<|endoftext|> a   b\n\n\nc \n", "\0 \0", " x", "it's  "])]
+    pairs = [(i, t) for i, t in enumerate([t for _, t in odd_texts] + ["<|endoftext|> a   b\n\n\nc \n", "x <|endoftext|> y",
+                                                                        "one  <|endoftext|><|endoftext|>  two", "\0 \0", " x", "it's  "])]
     rows = packing.pack(documents(pairs), path, 64).collect()
     pieces, sequences = {}, {}
     for r in rows:
