@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from farebox.streaming.decode import FULL_TRIP_FIELDS, TRIP_FIELDS, decode, decode_test_event
 from farebox.streaming.sinks import UpsertSink, default_state_partitions, run_stream
@@ -49,6 +50,11 @@ def decode_test_events(messages: DataFrame) -> DataFrame:
     return d.filter("parsed").select("test_data", "event_timestamp")
 
 
+def new_test_events(messages: DataFrame) -> DataFrame:
+    """Like ``decode_test_events``, with the id of each message."""
+    return messages.select("msg_id", *decode_test_event()).filter("parsed").drop("parsed")
+
+
 def full_trips(messages: DataFrame) -> DataFrame:
     """The twenty typed green-trip columns of every message that is one JSON object."""
     d = messages.select(*decode(FULL_TRIP_FIELDS))
@@ -156,6 +162,17 @@ def copy_to_table(stream: DataFrame, ws: Workspace, name: str, available_now: bo
     return stream.sparkSession.read.parquet(path)
 
 
+def follow_new_test_events(topic: FileTopic, ws: Workspace, available_now: bool = False) -> StreamingQuery:
+    """Appends the test events published from now on to the table ``events`` of ``ws``.
+
+    The first call fixes where "now" is; later calls with the same ``ws`` go on where
+    the last one stopped, so what was published in between is stored as well.
+    """
+    stream = topic.read_stream_from("latest", ws.path("_checkpoints/events-start.json"))
+    return run_stream(new_test_events(stream), ws.path("_checkpoints/events"), "append", path=ws.path("events"),
+                      available_now=available_now)
+
+
 def upsert_to_table(stream: DataFrame, ws: Workspace, name: str, keys: list[str],
                     available_now: bool = True) -> DataFrame:
     """Runs an updating aggregate into an upsert sink; returns the table."""

@@ -30,7 +30,7 @@ def watermark_at_arrival(events: DataFrame, event_time: str, delay_seconds: floa
     before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_block.withColumn("_prior", F.max("_bmax").over(before)).drop("_bmax")
     within = (Window.partitionBy(*keys, "_block").orderBy("msg_offset")
-              .rowsBetween(Window.unboundedPreceding, -1))
+              .rangeBetween(Window.unboundedPreceding, -1))
     e = e.join(prior, [*keys, "_block"], "left").withColumn("_inside", F.max(event_time).over(within))
     running = F.greatest(F.col("_prior"), F.col("_inside"))
     delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
@@ -38,7 +38,10 @@ def watermark_at_arrival(events: DataFrame, event_time: str, delay_seconds: floa
 
 
 def late_events(events: DataFrame, event_time: str, delay_seconds: float) -> DataFrame:
-    """Events whose time is below the watermark they meet, with the lateness in seconds."""
+    """Events whose time is below the watermark they meet, with the lateness in seconds.
+
+    Such an event is dropped for certain only when its window is closed too: a windowed
+    job still counts it as long as the watermark has not reached the window's end."""
     w = watermark_at_arrival(events, event_time, delay_seconds)
     late = w.filter(F.col(event_time) < F.col("watermark"))
     return late.select("topic", "topic_partition", "msg_offset", "msg_id",
@@ -48,15 +51,19 @@ def late_events(events: DataFrame, event_time: str, delay_seconds: float) -> Dat
 
 
 def late_event_drops(test_messages: DataFrame, trip_messages: DataFrame) -> DataFrame:
-    """Late events of both topics: test events against a 1-second watermark on
-    their event timestamp, trips against 5 seconds on the drop-off time."""
+    """Late events of both topics, and whether their window was closed (``window_closed``).
+
+    Test events meet a 1-second watermark on their event timestamp and belong to their
+    minute; trips meet 5 seconds on the drop-off time and stay open for 5 minutes after it."""
     meta = ["topic", "topic_partition", "msg_offset", "msg_id"]
-    tests = test_messages.select(*meta, *decode_test_event()).filter(
-        F.col("test_data").isNotNull() & F.col("event_timestamp").isNotNull())
+    tests = test_messages.select(*meta, *decode_test_event()).filter(F.col("event_timestamp").isNotNull())
     trips = trip_messages.select(*meta, *decode(TRIP_FIELDS)).filter(
         F.col("lpep_dropoff_datetime").isNotNull())
-    return (late_events(tests, "event_timestamp", 1.0)
-            .unionByName(late_events(trips, "lpep_dropoff_datetime", 5.0)))
+    minute_end = F.timestamp_seconds((F.floor(F.unix_seconds("event_time") / 60) + 1) * 60)
+    session_end = F.col("event_time") + F.expr("INTERVAL 5 MINUTES")
+    return (late_events(tests, "event_timestamp", 1.0).withColumn("window_closed", minute_end <= F.col("watermark"))
+            .unionByName(late_events(trips, "lpep_dropoff_datetime", 5.0)
+                         .withColumn("window_closed", session_end <= F.col("watermark"))))
 
 
 def run_late_event_drops(spark: SparkSession, root: str) -> DataFrame:
