@@ -1,8 +1,12 @@
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators.dedup import dedup_first
-from farebox.operators.percentiles import exact_percentiles
+from farebox.operators.percentiles import exact_percentiles, ranked_percentiles
 from farebox.operators.ranking import nth_by_rank
+from farebox.workspace import Workspace
 
 
 def test_exact_percentiles_interpolate(spark):
@@ -37,3 +41,20 @@ def test_rank_two_skips_after_a_tie(spark):
     got = sorted(tuple(r) for r in nth_by_rank(df, ["g"], [F.col("v").desc_nulls_last()], 2).collect())
     # z ties for first, so it has no row ranked 2; y ties for second.
     assert got == [("y", "b", 7.0), ("y", "c", 7.0)]
+
+
+def test_ranked_percentiles_equal_sorted_positions(spark):
+    rnd = random.Random(4)
+    groups = {None: [0.1 * k for k in range(301)], "one": [5.0], "even": [3.0] * 40 + [7.0] * 60,
+              "wide": [rnd.uniform(-1, 1) * 10 ** rnd.randint(-6, 9) for _ in range(1500)]}
+    rows = [(key, v) for key, values in groups.items() for v in values] + [("even", None), ("even", float("nan"))]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    found = {r.k: r for r in ranked_percentiles(df, ["k"], "v", ["0.97", "0.5", "0", "1"], Workspace(spark, "ranks")).collect()}
+    assert found.keys() == groups.keys()
+    for key, values in groups.items():
+        values = sorted(values)
+        for p, percentile, below in zip((97, 50, 0, 100), found[key].percentiles, found[key].neighbours):
+            whole, rest = divmod(p * (len(values) - 1), 100)
+            above = values[min(whole + 1, len(values) - 1)]
+            assert below == values[whole]
+            assert percentile == pytest.approx(values[whole] * (1 - rest / 100) + above * rest / 100)
