@@ -85,13 +85,18 @@ def target_columns(service: Service, hash_kind: str = "full", numeric: bool = Fa
 
 
 def ensure_table(spark: SparkSession, table: str, path: str, columns,
-                 partition_by: list[tuple[str, T.DataType, str]] | None = None) -> None:
-    """Creates a typed Parquet table with column descriptions if it is absent."""
+                 partition_by: list[tuple[str, T.DataType, str]] | None = None,
+                 bucket_by: tuple[str, int] | None = None) -> None:
+    """Creates a typed Parquet table with column descriptions if it is absent.
+
+    ``bucket_by`` is a column and a number of buckets that its rows are hashed to."""
     def ddl(cols):
         return ", ".join(f"`{n}` {t.simpleString()} COMMENT '{c.replace(chr(39), '')}'"
                          for n, t, c in cols)
     all_cols = list(columns) + list(partition_by or [])
     part = f" PARTITIONED BY ({', '.join(n for n, _, _ in partition_by)})" if partition_by else ""
+    if bucket_by:
+        part += f" CLUSTERED BY ({bucket_by[0]}) INTO {bucket_by[1]} BUCKETS"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(all_cols)}) USING parquet{part} "
               f"LOCATION '{path}'")
 
@@ -110,8 +115,34 @@ def _is_empty(spark: SparkSession, table: str, partitioned: bool) -> bool:
     return spark.table(table).isEmpty()
 
 
+def rows_to_insert(spark: SparkSession, table: str, batch: DataFrame, key: str = "unique_row_id",
+                   prune_on: str | None = None, touched: DataFrame | None = None,
+                   buckets: int | None = None) -> DataFrame:
+    """The batch rows that ``merge_insert_new`` appends."""
+    target = spark.table(table)
+    if buckets:
+        # Dealt like the stored rows, so that only the batch moves for the join
+        # and each task then writes one bucket.
+        batch = batch.repartition(buckets, key)
+    if _is_empty(spark, table, partitioned=prune_on is not None):
+        # Nothing stored yet: every batch row is new.
+        return batch.select(*target.columns)
+    existing = target
+    if prune_on is not None:
+        source = touched if touched is not None else batch
+        values = [r[0] for r in source.select(prune_on).distinct().collect()]
+        present = [v for v in values if v is not None]
+        cond = F.col(prune_on).isin(present) if present else F.lit(False)
+        if len(present) < len(values):
+            cond = cond | F.col(prune_on).isNull()
+        existing = existing.filter(cond)
+    # The key alone decides: a NULL partition value equals no other.
+    return batch.join(existing.select(key), key, "left_anti").select(*target.columns)
+
+
 def merge_insert_new(spark: SparkSession, table: str, batch: DataFrame, key: str = "unique_row_id",
-                     prune_on: str | None = None, touched: DataFrame | None = None) -> None:
+                     prune_on: str | None = None, touched: DataFrame | None = None,
+                     buckets: int | None = None) -> None:
     """Appends the batch rows whose ``key`` no stored row has; repeats inside
     the batch are all appended.
 
@@ -119,24 +150,12 @@ def merge_insert_new(spark: SparkSession, table: str, batch: DataFrame, key: str
     is read only in the partitions the batch touches (one value for each, taken
     from the batch rows, or from ``touched``, a cheaper superset of them), so a
     monthly load reads a few partitions of the history, not all of it.
+
+    ``buckets`` is the target's number of buckets by ``key``, if it has any: the
+    stored rows are then joined where they lie, without a shuffle.
     """
-    target = spark.table(table)
-    if _is_empty(spark, table, partitioned=prune_on is not None):
-        # Nothing stored yet: every batch row is new.
-        new = batch.select(*target.columns)
-    else:
-        existing = target
-        if prune_on is not None:
-            source = touched if touched is not None else batch
-            values = [r[0] for r in source.select(prune_on).distinct().collect()]
-            present = [v for v in values if v is not None]
-            cond = F.col(prune_on).isin(present) if present else F.lit(False)
-            if len(present) < len(values):
-                cond = cond | F.col(prune_on).isNull()
-            existing = existing.filter(cond)
-        # The key alone decides: a NULL partition value equals no other.
-        new = batch.join(existing.select(key), key, "left_anti").select(*target.columns)
-    if prune_on is not None:
+    new = rows_to_insert(spark, table, batch, key, prune_on, touched, buckets)
+    if prune_on is not None and not buckets:
         # One writer per touched partition, split again by adaptive execution
         # where a partition is large, so each load adds few, well-sized files.
         new = new.hint("rebalance", prune_on)
@@ -152,13 +171,18 @@ class Loader:
     warehouse-style route hash).  Both hashes include the pickup time, so
     equal ids share a partition and a merge reads only the partitions its
     batch touches, not the whole history.
+
+    With ``buckets``, each partition is also bucketed by the row hash, and a load
+    shuffles its own rows only.  Every load adds that many files to a partition it
+    touches, so this pays off once a month's rows are too many to move each time.
     """
 
     def __init__(self, spark: SparkSession, service: Service, ws: Workspace | None = None,
-                 hash_kind: str = "full"):
+                 hash_kind: str = "full", buckets: int | None = None):
         self.spark = spark
         self.service = service
         self.hash_kind = hash_kind
+        self.buckets = buckets
         self.ws = ws or Workspace(spark, f"load-{service.name}")
         self.table = self.ws.table(f"{service.name}_tripdata")
         self.numeric = hash_kind == "route"
@@ -167,7 +191,8 @@ class Loader:
         else:
             self.partition = ("pickup_month", T.DateType(), "First day of the pickup's month")
         ensure_table(spark, self.table, self.ws.path(f"{service.name}_tripdata"),
-                     target_columns(service, hash_kind, numeric=self.numeric), [self.partition])
+                     target_columns(service, hash_kind, numeric=self.numeric), [self.partition],
+                     ("unique_row_id", buckets) if buckets else None)
         self.staging = self.ws.table(f"{service.name}_staging")
 
     def _partition_value(self) -> F.Column:
@@ -185,7 +210,7 @@ class Loader:
                      target_columns(self.service, self.hash_kind))
         staged = reload_staging(self.spark, self.staging, stamp_lineage(
             month_file(trips, self.service, year, month), self.service, self.hash_kind))
-        merge_insert_new(self.spark, self.table, self._typed(staged), prune_on=self.partition[0])
+        merge_insert_new(self.spark, self.table, self._typed(staged), prune_on=self.partition[0], buckets=self.buckets)
 
     def backfill(self, trips: DataFrame, first: tuple[int, int], last: tuple[int, int]) -> None:
         """Loads every monthly file from ``first`` to ``last`` in one merge, with
@@ -200,7 +225,7 @@ class Loader:
         stamped = stamp_lineage(rows, self.service, self.hash_kind, "_order")
         touched = rows.select(self._partition_value().alias(self.partition[0]))
         merge_insert_new(self.spark, self.table, self._typed(earliest_file_rows(stamped, order=F.col("_order"))),
-                         prune_on=self.partition[0], touched=touched)
+                         prune_on=self.partition[0], touched=touched, buckets=self.buckets)
 
     def stored(self) -> DataFrame:
         """The loaded table, without the partition column."""

@@ -12,9 +12,15 @@ import os
 import tempfile
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path on it, to list names without a Spark job."""
+    return fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, set to a private folder only when unset."""
     try:

@@ -5,7 +5,7 @@ import datetime as dt
 
 from pyspark.sql import Row
 
-from farebox.plans.ingest import Loader, earliest_file_rows, month_range, stamp_lineage
+from farebox.plans.ingest import Loader, earliest_file_rows, month_range, rows_to_insert, stamp_lineage
 from farebox.schemas import YELLOW
 from farebox.workspace import Workspace
 
@@ -94,3 +94,24 @@ def test_earliest_file_rows_brute_force(spark):
         first[r.unique_row_id] = min(first.get(r.unique_row_id, r.filename), r.filename)
     want = sorted(tuple(str(v) for v in r) for r in rows if r.filename == first[r.unique_row_id])
     assert got == want
+
+
+def test_bucketed_history_is_not_shuffled(spark):
+    trips = _trips(spark)
+    plain, bucketed = (Loader(spark, YELLOW, Workspace(spark, "t-buckets"), buckets=n) for n in (None, 4))
+    for loader in (plain, bucketed):
+        for month in (1, 2, 3, 2):
+            loader.load_month(trips, 2019, month)
+    assert _rows(bucketed.stored()) == _rows(plain.stored())
+    batch = spark.table(plain.table).filter("fare_amount > 0")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for loader, shuffles in ((plain, 2), (bucketed, 1)):
+            new = rows_to_insert(spark, loader.table, batch.select(*spark.table(loader.table).columns),
+                                 prune_on="pickup_month", buckets=loader.buckets)
+            plan = new._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning(unique_row_id") == shuffles
+            assert new.count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

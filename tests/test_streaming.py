@@ -157,6 +157,18 @@ def test_upsert_sink_compaction_keeps_the_table(spark):
     assert sorted(map(tuple, sink.read().collect())) == [("a", 2), ("b", 7), ("c", 1)]
 
 
+def test_a_stream_compacts_its_table_and_reads_few_files(spark):
+    ws = Workspace(spark, "t-flat")
+    sink = UpsertSink(spark, ws.path("u"), ["k"], compact_every=4)
+    files = []
+    for k in range(18):
+        sink.write_batch(spark.createDataFrame([(k % 5, k), (100 + k, k)], "k long, n long").coalesce(1), k)
+        files.append(len(sink.read().inputFiles()))
+    assert max(files[4:]) <= 3 + 8 and files[3::4] == [files[3]] * 4
+    latest = {**{k % 5: k for k in range(18)}, **{100 + k: k for k in range(18)}}
+    assert {r.k: r.n for r in sink.read().collect()} == latest
+
+
 def test_windows_do_not_depend_on_the_number_of_batches(spark):
     ws = Workspace(spark, "t-batches")
     values = ['{"test_data": %d, "event_timestamp": %d}' % (i % 3, 1709251200000 + 4000 * i) for i in range(80)]
