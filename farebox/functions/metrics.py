@@ -12,9 +12,3 @@ def growth_ratio(current, previous) -> Column:
     prev = F.col(previous) if isinstance(previous, str) else previous
     return (F.when(prev.isNull() | (prev == 0), F.lit(0.0))
             .otherwise((cur.cast("double") - prev.cast("double")) / prev.cast("double")))
-
-
-def round_half_away(c, digits: int = 2) -> Column:
-    """Rounds halves away from zero, as decimal arithmetic does."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.round(c, digits)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def known_zones(zones: DataFrame) -> DataFrame:
     """Zones whose borough is known."""
     return zones.filter(F.col("borough") != "Unknown")
@@ -27,13 +26,3 @@ def join_zone_pair(trips: DataFrame, zones: DataFrame, pickup: str = "pickup_loc
     out = (trips.join(pu, F.col(pickup).cast("bigint") == F.col("_pu_id"), "inner")
                 .join(do, F.col(dropoff).cast("bigint") == F.col("_do_id"), "inner"))
     return out.drop("_pu_id", "_do_id")
-
-
-def join_zone(trips: DataFrame, zones: DataFrame, key_expr, how: str = "inner",
-              prefix: str = "") -> DataFrame:
-    """Joins one end of a trip to the dimension; ``key_expr`` is an integer id
-    column or expression.  ``how='left'`` keeps unmatched trips with NULL names."""
-    z = zones.select("locationid", "borough", "zone")
-    z = z.select(F.col("locationid").alias("_zone_id"),
-                 F.col("borough").alias(f"{prefix}borough"), F.col("zone").alias(f"{prefix}zone"))
-    return trips.join(z, key_expr.cast("bigint") == F.col("_zone_id"), how).drop("_zone_id")

@@ -43,13 +43,3 @@ def materialize(df: DataFrame, ws: Workspace, name: str, kind: str) -> DataFrame
     if kind == "table":
         return write_table(df, ws, name)
     raise ValueError(f"unknown materialisation {kind!r}")
-
-
-def drop_run_tables(spark: SparkSession, ws: Workspace) -> None:
-    """Removes this run's catalog entries (the files stay)."""
-    for t in spark.catalog.listTables():
-        if t.name.startswith(ws.prefix):
-            if t.isTemporary:
-                spark.catalog.dropTempView(t.name)
-            else:
-                spark.sql(f"DROP TABLE IF EXISTS {t.name}")

@@ -36,8 +36,3 @@ def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
     """Registers ``df`` as view ``name`` and runs ``sql`` over it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(sql)
-
-
-def with_file_name(df: DataFrame, column: str = "filename") -> DataFrame:
-    """Adds the name of the file each row was read from (file sources only)."""
-    return df.withColumn(column, df["_metadata.file_name"])
