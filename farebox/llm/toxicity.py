@@ -221,23 +221,22 @@ def _term_rows(batches):
             pa.array([0] * len(names) + list(clean.values()), pa.int64())], ["term", "context", "clean"])
 
 
-def learn_terms(labelled: DataFrame, n_toxic: int, n_clean: int, least: int = 3,
-                most_terms: int = 400) -> tuple[list[str], frozenset[str]]:
+def learn_terms(labelled: DataFrame, n_toxic: int, n_clean: int, least: int = 3) -> tuple[list[str], frozenset[str]]:
     """The lexicon's terms, and clean words that are no misspellings of them.
 
     A term must stand after ``least`` different words in as many toxic texts (2 %
     of them if that is more), so copies of one text count once, and be at least
-    20 times as frequent there as in clean texts.
+    20 times as frequent there as in clean texts.  Both results are bounded by the
+    number and length of the labelled texts.
     """
     found = (labelled.mapInArrow(_term_rows, "term string, context string, clean long")
              .groupBy("term").agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean")))
     needed = max(least, n_toxic // 50)
     rate = 20 * n_toxic / max(1, n_clean)
-    rows = (found.where((F.col("toxic") >= needed) & (F.col("toxic") >= rate * F.col("clean")))
-            .orderBy(F.desc("toxic"), "term").limit(50 * most_terms).collect())
+    rows = found.where((F.col("toxic") >= needed) & (F.col("toxic") >= rate * F.col("clean"))).collect()
     toxic = {r["term"]: r["toxic"] for r in rows}
     chosen: dict[str, int] = {}
-    for term in sorted(toxic, key=lambda t: (len(t.rstrip("*")), t.endswith("*"))):
+    for term in sorted(toxic, key=lambda t: (len(t.rstrip("*")), t.endswith("*"), -toxic[t], t)):
         # A longer term replaces its stem if it explains most of the stem's texts.
         stems = [term.rstrip("*")[:n] + "*" for n in range(STEM_LENGTH, len(term.rstrip("*")) + 1)]
         held = next((s for s in stems if s in chosen and s != term), None)
@@ -248,7 +247,7 @@ def learn_terms(labelled: DataFrame, n_toxic: int, n_clean: int, least: int = 3,
         elif toxic[term] >= 0.7 * chosen[held]:
             del chosen[held]
             chosen[term] = toxic[term]
-    terms = sorted(chosen, key=lambda t: (-chosen[t], t))[:most_terms]
+    terms = sorted(chosen)
     near = build_lexicon(terms)
 
     def near_clean(batches):
@@ -262,7 +261,7 @@ def learn_terms(labelled: DataFrame, n_toxic: int, n_clean: int, least: int = 3,
                 sorted({text[starts[i]:ends[i]].decode("utf-8", "replace") for i in hits[fuzzy]}), pa.string())], ["word"])
 
     ordinary = (labelled.where("toxic = 0").select("text").mapInArrow(near_clean, "word string")
-                .distinct().orderBy("word").limit(20 * most_terms).collect())
+                .distinct().collect())
     return terms, frozenset(r["word"] for r in ordinary)
 
 
