@@ -83,7 +83,8 @@ def ranked_percentiles(df: DataFrame, keys: list[str], value: str, ps: list[str]
     found = wanted.groupBy(*keys, "_n").agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_low"))).alias("_at"))
     lower = [F.col("_at")[2 * i] for i in range(len(ps))]
     weight = [(place - F.floor(place)).cast("double") for place in places]
-    between = [low * (1 - w) + F.col("_at")[2 * i + 1] * w for i, (low, w) in enumerate(zip(lower, weight))]
+    # Equal neighbours give their own value, without a rounding error.
+    between = [low + (F.col("_at")[2 * i + 1] - low) * w for i, (low, w) in enumerate(zip(lower, weight))]
     return found.select(*keys, F.array(*between).alias("percentiles"), F.array(*lower).alias("neighbours"))
 
 

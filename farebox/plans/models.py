@@ -225,6 +225,11 @@ def second_slowest_destination(p90: DataFrame, year: int = 2019, month: int = 11
 
 # ---------------------------------------------------------------- build
 
+#: What data tests need to know of a stored model, counted while it is written.
+MEASURES = {"monthly_zone_revenue": {
+    "null_revenue_monthly_total_amount": "count_if(revenue_monthly_total_amount IS NULL)"}}
+
+
 class ModelBuild:
     """Builds the models of one input folder into one workspace, each once.
 
@@ -246,7 +251,7 @@ class ModelBuild:
 
     def _model(self, name: str, kind: str, make) -> DataFrame:
         if name not in self.built:
-            self.built[name] = materialize(make(), self.ws, name, kind)
+            self.built[name] = materialize(make(), self.ws, name, kind, MEASURES.get(name))
             self.kinds[name] = kind
         return self.built[name]
 

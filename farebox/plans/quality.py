@@ -3,7 +3,8 @@
 Each test returns its failing values with counts; ``run_quality_checks``
 runs the whole suite into one report.  Every test aggregates first (to one
 row per distinct value) and joins the zone lookup only to that small
-result, so no test shuffles the trips more than once.
+result, so no test shuffles the trips more than once.  NULLs and codes out of
+range are counted while the tested rows are written, without reading them again.
 """
 
 from __future__ import annotations
@@ -59,11 +60,18 @@ def check_accepted_values(df: DataFrame, column: str, values: list) -> DataFrame
 
 # ---------------------------------------------------------------- the declared suite
 
+#: NULL trip ids, and how many payment types occur that are not accepted.
+STAGING_MEASURES = {
+    "null_tripid": "count_if(tripid IS NULL)",
+    "other_payment_type": "size(collect_set(CASE WHEN payment_type NOT IN "
+                          f"({', '.join(map(str, ACCEPTED_PAYMENT_TYPES))}) THEN payment_type END))"}
+
+
 def _tests(build: ModelBuild):
     """(model name, DataFrame, test, column, severity) of every declared test."""
     # The tested columns are stored once, so staging is deduplicated once per service.
-    green, yellow = (write_table(df.select(*TESTED_COLUMNS), build.ws, f"tested_{name}") for name, df in
-                     (("green", build.stg_green_trips()), ("yellow", build.stg_yellow_trips())))
+    green, yellow = (write_table(df.select(*TESTED_COLUMNS), build.ws, name, measures=STAGING_MEASURES) for name, df in
+                     (("tested_stg_green_trips", build.stg_green_trips()), ("tested_stg_yellow_trips", build.stg_yellow_trips())))
     out = []
     for name, df in (("stg_green_trips", green), ("stg_yellow_trips", yellow)):
         out += [(name, df, "unique", "tripid", "warn"),
@@ -77,20 +85,21 @@ def _tests(build: ModelBuild):
     return out
 
 
-def _failures(build: ModelBuild, df: DataFrame, test: str, column: str,
+MEASURED = {"not_null": "null", "accepted_values": "other"}
+
+
+def _failures(build: ModelBuild, model: str, df: DataFrame, test: str, column: str,
               zone_keys: DataFrame) -> DataFrame:
     """One row, ``failures``, as the suite counts them."""
+    if test in MEASURED:
+        measured = build.ws.measured.get(f"tested_{model}") or build.ws.measured[model]
+        return build.spark.range(1).select(F.lit(measured[f"{MEASURED[test]}_{column}"]).alias("failures"))
     if test == "unique":
         return check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
-    if test == "not_null":
-        return df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
     if test == "relationships":
         return check_relationship(df, column, build.inputs.taxi_zones, "locationid",
                                   keys=zone_keys).agg(
             F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures"))
-    if test == "accepted_values":
-        return check_accepted_values(df, column, ACCEPTED_PAYMENT_TYPES).agg(
-            F.count(F.lit(1)).alias("failures"))
     raise ValueError(test)
 
 
@@ -104,7 +113,7 @@ def run_quality_checks(build: ModelBuild, raise_on_error: bool = False) -> DataF
     parts = []
     zone_keys = parent_keys(build.inputs.taxi_zones, "locationid")
     for model, df, test, column, severity in _tests(build):
-        f = _failures(build, df, test, column, zone_keys)
+        f = _failures(build, model, df, test, column, zone_keys)
         parts.append(f.select(F.lit(model).alias("model"), F.lit(test).alias("test"),
                               F.lit(column).alias("column_name"), F.lit(severity).alias("severity"),
                               F.col("failures").cast("bigint").alias("failures")))

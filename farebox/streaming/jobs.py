@@ -203,16 +203,21 @@ def run_tumbling_hit_counts(spark: SparkSession, root: str) -> DataFrame:
                            ["event_hour", "test_data"])
 
 
+#: Trips join into sessions in each task before they move, so a pair with a large share of
+#: all trips sends a few sessions to the task that keeps its state, not all its trips.
+MERGE_FIRST = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
+
 def stream_session_streaks(topic: FileTopic, ws: Workspace, name: str = "sessions") -> DataFrame:
     """Drains a bounded trip topic through the session job and closes it, so
     that every session is emitted; returns the sink table."""
     stream = session_streaks(topic.read_stream())
     path, checkpoint = ws.path(name), ws.path(f"_checkpoints/{name}")
     run_stream(stream, checkpoint, "append", path=path, available_now=True,
-               state_partitions=default_state_partitions(topic.spark))
+               state_partitions=default_state_partitions(topic.spark), settings=MERGE_FIRST)
     topic.close()
     run_stream(session_streaks(topic.read_stream()), checkpoint, "append", path=path,
-               available_now=True)
+               available_now=True, settings=MERGE_FIRST)
     return topic.spark.read.parquet(path)
 
 

@@ -55,6 +55,8 @@ class Workspace:
         base = root.rstrip("/") if root else checkpoint_root(spark)
         self.root = f"{base}/farebox/{job}-{run}"
         self.prefix = f"{job}_{run}".replace("-", "_")
+        #: Aggregates gathered while tables were written, by table.
+        self.measured: dict[str, dict] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

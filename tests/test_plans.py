@@ -1,6 +1,6 @@
 """The physical plans read only what they need and keep work distributed."""
 
-from farebox.plans import analytics, models
+from farebox.plans import analytics, models, quality
 from farebox.sources.tables import Inputs
 
 
@@ -42,3 +42,15 @@ def test_marts_use_exact_percentiles(spark, sf001):
     plan = _plan(models.monthly_fare_percentiles(fact))
     assert "percentile(" in plan and "approx" not in plan.lower()
     assert "partial_percentile" in plan
+
+
+def test_null_and_value_tests_need_no_second_scan(spark, sf0001):
+    build = models.ModelBuild(spark, sf0001)
+    plan = _plan(quality.run_quality_checks(build))
+    assert "tripid:" in plan and "payment_type:" not in plan and "revenue_monthly_total_amount:" not in plan
+    measured = build.ws.measured
+    codes = build.stg_green_trips().select("payment_type").distinct().collect()
+    assert measured["tested_stg_green_trips"] == {
+        "null_tripid": 0, "other_payment_type": len({r[0] for r in codes} - {None, 1, 2, 3, 4, 5, 6})}
+    assert measured["monthly_zone_revenue"]["null_revenue_monthly_total_amount"] == build.monthly_zone_revenue().filter(
+        "revenue_monthly_total_amount is null").count()

@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from farebox.streaming.jobs import (
-    decode_test_events, decode_trip_messages, session_streaks, stream_session_streaks,
+    MERGE_FIRST, decode_test_events, decode_trip_messages, session_streaks, stream_session_streaks,
     tumbling_hit_counts, upsert_to_table,
 )
 from farebox.streaming.late import late_events, watermark_at_arrival
@@ -169,6 +169,24 @@ def test_a_stream_compacts_its_table_and_reads_few_files(spark):
     assert {r.k: r.n for r in sink.read().collect()} == latest
 
 
+def test_a_busy_pair_is_merged_before_it_moves(spark, capsys):
+    ws = Workspace(spark, "t-busy")
+    # Made-up trips: nine of ten between one pair of zones, a pause of 6 minutes after every 100.
+    at = lambda i: dt.datetime(2020, 10, 1) + dt.timedelta(seconds=2 * i + 360 * (i // 100))
+    values = ['{"lpep_dropoff_datetime": "%s", "PULocationID": %d, "DOLocationID": 74}' % (at(i), 75 if i % 10 else 41)
+              for i in range(2000)]
+    topic = FileTopic(spark, ws.path("topic"), "green-trips")
+    topic.publish(_messages(spark, values).repartition(4))
+    query = run_stream(session_streaks(topic.read_stream()), ws.path("c"), path=ws.path("s"), available_now=True, settings=MERGE_FIRST)
+    query.explain()
+    plan = capsys.readouterr().out
+    below_the_shuffle = plan[plan.index("Exchange hashpartitioning"):]
+    assert "MergingSessions" in below_the_shuffle
+    streamed = stream_session_streaks(topic, ws)
+    batch = session_streaks(topic.read())
+    assert streamed.count() == 40 and sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
 def test_windows_do_not_depend_on_the_number_of_batches(spark):
     ws = Workspace(spark, "t-batches")
     values = ['{"test_data": %d, "event_timestamp": %d}' % (i % 3, 1709251200000 + 4000 * i) for i in range(80)]
