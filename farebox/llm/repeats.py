@@ -45,12 +45,16 @@ class Segments:
 
 @dataclass
 class Parts:
-    """Distinct texts to compare: flat bytes with offsets, their keys, and the order of their first occurrence."""
+    """Distinct texts to compare: flat bytes with offsets, their keys, and the order of their first occurrence.
+
+    ``place`` also orders them, and grows with each byte of a document.
+    """
 
     data: np.ndarray
     offsets: np.ndarray
     key: np.ndarray
     order: np.ndarray
+    place: np.ndarray
 
 
 #: Splits a block (flat bytes, offsets) into segments.
@@ -121,18 +125,19 @@ def _once(*keys: np.ndarray) -> np.ndarray:
     return once
 
 
-def _settle(text: bytes, found: Segments, order: np.ndarray) -> np.ndarray:
-    """Marks segments that are equal, byte for byte, to an earlier one of the same block."""
-    hashes = RangeHash(byte_values(np.frombuffer(text, np.uint8))).of(found.start, found.start + found.size)
+def repeated(data: np.ndarray, start: np.ndarray, size: np.ndarray, order: np.ndarray,
+             key: np.ndarray | np.uint64 = np.uint64(0)) -> np.ndarray:
+    """Marks ranges of ``data`` that are equal, byte for byte, to one of lower order under the same key."""
+    hashes = RangeHash(byte_values(data)).of(start, start + size) ^ key
     by = np.lexsort((order, hashes))
     head = np.r_[True, hashes[by][1:] != hashes[by][:-1]] if len(by) else np.zeros(0, bool)
     first = by[np.maximum.accumulate(np.where(head, np.arange(len(by)), 0))]
-    settled = np.zeros(len(by), bool)
-    later = ~head
-    for i, j in zip(by[later].tolist(), first[later].tolist()):
-        a, b, n = found.start[i], found.start[j], found.size[i]
-        settled[i] = n == found.size[j] and text[a:a + n] == text[b:b + n]
-    return settled
+    found = np.zeros(len(by), bool)
+    later = order[by] > order[first]
+    text = data.tobytes()
+    for i, a, b, n, m in zip(*(x.tolist() for x in (by[later], start[by[later]], start[first[later]], size[by[later]], size[first[later]]))):
+        found[i] = n == m and text[a:a + n] == text[b:b + n]
+    return found
 
 
 def _marks(keyed: DataFrame, split: Splitter) -> DataFrame:
@@ -143,7 +148,7 @@ def _marks(keyed: DataFrame, split: Splitter) -> DataFrame:
             ord_, tag = (block.column(c).to_numpy() for c in ("ord", "tag"))
             found = split(data, offsets)
             found = found.take(np.flatnonzero(_once(ord_, tag)[found.row]))
-            settled = _settle(data.tobytes(), found, _order(ord_, tag)[found.row] << 32 | found.start)
+            settled = repeated(data, found.start, found.size, _order(ord_, tag)[found.row] << 32 | found.start, found.key)
             # Settled segments need no company: their own places spread them.
             key = np.where(settled, (found.start.astype(np.uint64) + tag.view(np.uint64)[found.row]) * np.uint64(0x9E3779B97F4A7C15), found.key)
             yield pa.RecordBatch.from_arrays(
@@ -205,14 +210,14 @@ def _whole_keys(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Ta
 
 def _resolve(table: pa.Table, resolve: Resolver) -> list[np.ndarray]:
     """(ord, tag, at, size) of what repeats among the segments of some keys."""
-    once = _once(*(table.column(c).to_numpy() for c in ("ord", "tag", "at")))
+    once = _once(*(table.column(c).to_numpy() for c in ("key", "ord", "tag", "at")))
     key, ord_, tag, at, loops = (table.column(c).to_numpy()[once] for c in ("key", "ord", "tag", "at", "loops"))
     parts = list(compress(table.column("part").to_pylist(), once))
     order = _order(ord_, tag, at)
-    first: dict[bytes, int] = {}
+    first: dict[tuple[int, bytes], int] = {}
     by_order = np.argsort(order)
-    for i in by_order.tolist():
-        first.setdefault(parts[i], i)
+    for i, own in zip(by_order.tolist(), key[by_order].tolist()):
+        first.setdefault((own, parts[i]), i)
     chosen = np.fromiter(first.values(), np.int64, len(first))
     later = np.ones(len(parts), bool)
     later[chosen] = False
@@ -222,7 +227,10 @@ def _resolve(table: pa.Table, resolve: Resolver) -> list[np.ndarray]:
     chosen = chosen[(counts[inverse] > 1) | loops[chosen]]
     flat_parts = np.frombuffer(b"".join([parts[i] for i in chosen]), np.uint8)
     offsets = np.r_[0, np.cumsum(sizes[chosen])]
-    part, start, size = resolve(Parts(flat_parts, offsets, key[chosen], order[chosen]))
+    by = np.lexsort((tag, ord_))
+    document = np.empty(len(by), np.int64)
+    document[by] = np.cumsum(np.r_[False, (ord_[by][1:] != ord_[by][:-1]) | (tag[by][1:] != tag[by][:-1])][:len(by)])
+    part, start, size = resolve(Parts(flat_parts, offsets, key[chosen], order[chosen], (document << 32 | at)[chosen]))
     own = chosen[part]
     return [np.r_[ord_[later], ord_[own]], np.r_[tag[later], tag[own]],
             np.r_[at[later], at[own] + start].astype(np.int32), np.r_[sizes[later], size].astype(np.int32)]
