@@ -8,9 +8,10 @@ class, which gets what the discounted unigrams leave.
 ``log p(w | v)`` is ``log a(v) + log p(w)``, plus a correction where the bigram was
 seen.  Words and bigrams that make up a millionth of the tokens or more, which
 are a million at most, are known to every worker.  All others stay in tables on
-shared storage, with the backoff weights of rare histories: texts send their keys
-to the parts of the tables, which send back sums per text.  As every such key is
-rare, no part has a hot key.
+shared storage, with the backoff weights of rare histories and the corrections of
+their bigrams, both worked out once in training: texts send their keys to the parts
+of the tables, which send back sums per text.  As every such key is rare, no part has
+a hot key.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from farebox.workspace import Workspace
 DISCOUNTED = 5
 #: Share of all tokens from which a word or bigram is known to every worker.
 FREQUENT = 1e-6
+#: Tokens of the training texts for each part of the tables that one task holds.
+PART_TOKENS = 8_000_000
 END, START = np.uint64(1), np.uint64(2)
 
 _SUMS = "block long, ids array<long>, tokens array<long>, place array<int>, known array<long>, base array<double>, score array<double>"
@@ -51,8 +54,7 @@ class Model:
     pairs: np.ndarray           # sorted frequent bigrams, and their counts
     pair_counts: np.ndarray
     table: str                  # key, n, pair: words, and bigrams of frequent words
-    rare: str                   # history, word, n, total: bigrams with a rare word, and its count if it comes last
-    weights: str                # key, total, backoff: rare histories
+    corrections: str            # key, value: bigrams with a rare word; once for each rare history also itself and its backoff
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         seen = self.word_discounts[np.minimum(counts, DISCOUNTED + 1)] * counts / (self.tokens + 1)
@@ -165,6 +167,21 @@ def _weighed(rare: DataFrame, shared) -> DataFrame:
     return rare.mapInArrow(weigh, "history long, number long, key long, n long, seen double, backed double, given double")
 
 
+def _corrections(weighed: DataFrame, model: Model) -> DataFrame:
+    """What each bigram with a rare word adds to the backed-off probability; the bigrams of a rare history meet."""
+    known = weighed.where("number >= 0").selectExpr(
+        "key", "log10(seen) - log10(backed) - given as value", "cast(null as long) as history", "cast(null as double) as backoff")
+    discount = F.array(*[F.lit(float(d)) for d in model.pair_discounts])[F.least("n", F.lit(DISCOUNTED + 1)).cast("int")]
+    own = Window.partitionBy("history")
+    met = (weighed.where("number < 0").select("history", "key", "n", "backed").repartition("history")
+           .withColumn("seen", discount * F.col("n"))
+           .select("history", "key", "seen", "backed", (F.sum("n").over(own) + 1).alias("total"), F.sum("seen").over(own).alias("mass"),
+                   F.sum("backed").over(own).alias("taken"), F.row_number().over(own.orderBy("key")).alias("place"))
+           .withColumn("backoff", F.expr("log10((1 - mass / total) / (1 - taken))")))
+    return known.union(met.selectExpr("key", "log10(seen) - log10(backed) - backoff - log10(total) as value",
+                                      "if(place = 1, history, null) as history", "if(place = 1, backoff, null) as backoff"))
+
+
 def _counted(docs: DataFrame, keys_of) -> DataFrame:
     """``key`` and ``n`` over all texts; a task sums what it can hold before the shuffle."""
     def count(batches):
@@ -211,8 +228,7 @@ def train(docs: DataFrame) -> Model:
     word_discounts = discounts(numbers := of_counts(unigrams))
     lost = sum(n * r * (1 - word_discounts[r]) for r, n in numbers.items() if r <= DISCOUNTED)
     model = Model(total["n"], total["v"], vocabulary, counts, word_discounts, np.ones(DISCOUNTED + 2), (lost + 1) / (total["n"] + 1),
-                  np.zeros(len(counts)), np.zeros(0, np.int64), np.zeros(0, np.int64), table,
-                  space.path("rare-bigrams"), space.path("backoff-weights"))
+                  np.zeros(len(counts)), np.zeros(0, np.int64), np.zeros(0, np.int64), table, space.path("corrections"))
     known = spark.sparkContext.broadcast(vocabulary)
 
     def pairs_of(text):
@@ -222,8 +238,8 @@ def train(docs: DataFrame) -> Model:
 
     _counted(docs, pairs_of).write.parquet(f"{table}/pair=1")
     bigrams = spark.read.parquet(f"{table}/pair=1")
-    _count_open(docs, known).write.parquet(model.rare)
-    rare = spark.read.parquet(model.rare)
+    _count_open(docs, known).write.parquet(space.path("rare-bigrams"))
+    rare = spark.read.parquet(space.path("rare-bigrams"))
     model.pair_discounts = discounts(of_counts(bigrams.select("n").union(rare.select("n"))))
     shared = spark.sparkContext.broadcast(model)
 
@@ -239,12 +255,8 @@ def train(docs: DataFrame) -> Model:
 
     mass = (bigrams.select("key", "n").mapInArrow(masses, "v long, seen double, backed double")
             .groupBy("v").agg(F.sum("seen").alias("seen"), F.sum("backed").alias("backed")).toArrow())
-    weighed = _weighed(rare, shared)
-    more = (weighed.where("number >= 0").groupBy("number")
+    more = (_weighed(rare, shared).where("number >= 0").groupBy("number")
             .agg(F.sum("seen").alias("seen"), F.sum("backed").alias("backed")).toArrow())
-    (weighed.where("number < 0").groupBy(F.col("history").alias("key"))
-     .agg(F.sum("n").alias("total"), F.sum("seen").alias("seen"), F.sum("backed").alias("backed"))
-     .selectExpr("key", "total", "log10((1 - seen / (total + 1)) / (1 - backed)) as backoff").write.parquet(model.weights))
     left, backed_off = np.ones(len(model.counts)), np.ones(len(model.counts))
     left[mass.column("v").to_numpy()] -= mass.column("seen").to_numpy()
     backed_off[mass.column("v").to_numpy()] -= mass.column("backed").to_numpy()
@@ -254,6 +266,7 @@ def train(docs: DataFrame) -> Model:
     model.backoff = np.log10(left / backed_off)
     keys, counts = frequent(bigrams, total["n"])
     model.pairs, model.pair_counts = keys[np.argsort(keys)], counts[np.argsort(keys)]
+    _corrections(_weighed(rare, spark.sparkContext.broadcast(model)), model).write.parquet(model.corrections)
     return model
 
 
@@ -266,7 +279,8 @@ def _unpack(data: bytes, n: int, kind: type) -> np.ndarray:
 
 
 def _requests(model: Model, block: pa.RecordBatch, number: int, shards: int) -> Iterator[dict]:
-    """One row with what the frequent part says of a block's texts, then one for each shard with open keys."""
+    """One row with what the frequent part says of a block's texts, which any shard passes on, then one for
+    each shard with open keys."""
     tokens, bounds = token_hashes(block.column("text"))
     n = block.num_rows
     row = np.repeat(np.arange(n), np.diff(bounds))
@@ -281,7 +295,7 @@ def _requests(model: Model, block: pa.RecordBatch, number: int, shards: int) ->
     met = place >= 0
     score += np.bincount(row[met], model.correction(keys[met], model.pair_counts[place[met]]), n)
     yield {"block": number, "ids": block.column("doc_id").to_pylist(), "tokens": np.diff(bounds), "place": np.arange(n),
-           "known": np.bincount(row[frequent], minlength=n), "base": base, "score": score, "shard": -1}
+           "known": np.bincount(row[frequent], minlength=n), "base": base, "score": score, "shard": 3 * (number % shards)}
     rare_pair = (keys >= 0) & ~met
     place, _, hashes = open_pairs(tokens, bounds, keys)
     for kind, own, values in ((0, row[~frequent], tokens[~frequent].view(np.int64)), (1, row[rare_pair], keys[rare_pair]),
@@ -304,27 +318,29 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), model.tokens // PART_TOKENS)
     shared = spark.sparkContext.broadcast(model)
 
     def ask(batches):
         for number, block in enumerate(text_blocks(batches)):
-            rows = list(_requests(shared.value, block, (TaskContext.get().partitionId() << 32) + number, shards))
+            rows = list(_requests(shared.value, block, (number << 32) + TaskContext.get().partitionId(), shards))
             yield pa.RecordBatch.from_pylist(rows, schema=request_schema)
 
     lists = {"ids": pa.int64(), "tokens": pa.int64(), "place": pa.int32(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
     sums = [("block", pa.int64()), *((name, pa.list_(kind)) for name, kind in lists.items())]
     request_schema = pa.schema([*sums, ("shard", pa.int32()), ("n", pa.int32()), ("keys", pa.binary()), ("places", pa.binary())])
-    path = Workspace(spark, "language-model").path("requests")
-    docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(ask, _REQUESTS).write.parquet(path)
-    asked = spark.read.schema(_REQUESTS).parquet(path)
+    asked = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(ask, _REQUESTS)
 
     def answer(requests: pa.Table, table: pa.Table) -> pa.Table:
         m, rows = shared.value, []
         keys, counts, values = (table.column(c).to_numpy() for c in ("key", "n", "value"))
-        by = np.argsort(keys)
-        keys, counts, values = keys[by], counts[by], values[by]
+        # A word's count and its weight as a history are rows of their own.
+        keys, place = np.unique(keys, return_inverse=True)
+        counts, values = np.bincount(place, counts, len(keys)).astype(np.int64), np.bincount(place, values, len(keys))
         for r in requests.to_pylist():
+            if r["ids"] is not None:
+                rows.append({name: r[name] for name, _ in sums})
+                continue
             own, place = _unpack(r["keys"], r["n"], np.int64), _unpack(r["places"], r["n"], np.int32)
             found = number_of(keys, own)
             some, at = np.unique(place, return_inverse=True)
@@ -353,16 +369,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     # Only the rare keys are looked up here, and those of a shard meet its part of the tables.
     counts = spark.read.parquet(model.table).where(F.col("n") < FREQUENT * model.tokens)
-    weights = spark.read.parquet(model.weights)
-    weighed = _weighed(spark.read.parquet(model.rare), shared).withColumn("value", F.expr("log10(seen) - log10(backed) - given"))
-    after_rare = (weighed.where("number < 0").select("history", "key", "value")
-                  .join(weights.select(F.col("key").alias("history"), "total", "backoff"), "history")
-                  .selectExpr("2 as kind", "key", "0L as n", "value - backoff - log10(total + 1) as value"))
-    entries = (counts.where("pair = 0").join(weights, "key", "left").selectExpr("0 as kind", "key", "n", "coalesce(backoff, 0D) as value")
-               .union(counts.where("pair = 1").selectExpr("1 as kind", "key", "n", "0D as value"))
-               .union(weighed.where("number >= 0").selectExpr("2 as kind", "key", "0L as n", "value")).union(after_rare))
+    corrections = spark.read.parquet(model.corrections)
+    entries = (counts.selectExpr("cast(pair as int) as kind", "key", "n", "0D as value")
+               .union(corrections.where("history is not null").selectExpr("0 as kind", "history", "0L as n", "backoff"))
+               .union(corrections.selectExpr("2 as kind", "key", "0L as n", "value")))
     table = entries.select((3 * F.pmod("key", F.lit(shards)) + F.col("kind")).cast("int").alias("shard"), "key", "n", "value")
-    answers = (asked.where("shard >= 0").select("shard", "block", "n", "keys", "places").groupBy("shard")
-               .cogroup(table.groupBy("shard")).applyInArrow(answer, _SUMS))
-    return (asked.where("shard < 0").select(answers.columns).union(answers).groupBy("block")
-            .applyInArrow(combine, "doc_id long, n_tokens long, n_known long, base_score double, score double"))
+    answers = asked.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, _SUMS)
+    return answers.groupBy("block").applyInArrow(combine, "doc_id long, n_tokens long, n_known long, base_score double, score double")
