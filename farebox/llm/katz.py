@@ -37,6 +37,7 @@ END, START = np.uint64(1), np.uint64(2)
 
 _SUMS = "block long, ids array<long>, tokens array<long>, place array<int>, known array<long>, base array<double>, score array<double>"
 _REQUESTS = f"{_SUMS}, shard int, n int, keys binary, places binary"
+_ENTRIES = "shard int, n int, keys binary, counts binary, weights binary"
 
 
 @dataclass
@@ -300,13 +301,47 @@ def _requests(model: Model, block: pa.RecordBatch, number: int, shards: int) ->
     place, _, hashes = open_pairs(tokens, bounds, keys)
     for kind, own, values in ((0, row[~frequent], tokens[~frequent].view(np.int64)), (1, row[rare_pair], keys[rare_pair]),
                               (2, row[place], hashes)):
-        shard = values % shards
-        by = np.lexsort((values, shard))
-        own, values, shard = own[by].astype(np.int32), values[by], shard[by]
-        cuts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]][:len(shard)])
-        for a, b in zip(cuts, np.r_[cuts[1:], len(shard)]):
-            yield {"block": number, "shard": 3 * int(shard[a]) + kind, "n": int(b - a),
-                   "keys": _pack(values[a:b]), "places": _pack(own[a:b])}
+        for shard, some in _dealt(values, shards):
+            yield {"block": number, "shard": 3 * shard + kind, "n": len(some),
+                   "keys": _pack(values[some]), "places": _pack(own[some].astype(np.int32))}
+
+
+def _dealt(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that keys fall to, and their places in ascending order of the keys."""
+    shard = keys % shards
+    by = np.lexsort((keys, shard))
+    shard = shard[by]
+    cuts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]][:len(shard)])
+    for a, b in zip(cuts, np.r_[cuts[1:], len(shard)]):
+        yield int(shard[a]), by[a:b]
+
+
+def _packed(entries: DataFrame, shards: int, most: int = 1_000_000) -> DataFrame:
+    """Table rows (``kind``, ``key``, ``n``, ``value``), packed by shard up to ``most`` at a time."""
+    def pack(batches):
+        held = []
+
+        def rows():
+            kind, key, n, value = (np.concatenate(x) for x in zip(*held))
+            found = []
+            for k in range(3):
+                own = np.flatnonzero(kind == k)
+                for shard, some in _dealt(key[own], shards):
+                    some = own[some]
+                    found.append({"shard": 3 * shard + k, "n": len(some), "keys": _pack(key[some]),
+                                  "counts": _pack(n[some]), "weights": pa.compress(value[some].tobytes(), codec="zstd", asbytes=True)})
+            return pa.RecordBatch.from_pylist(found, schema=schema)
+
+        for batch in batches:
+            held.append([batch.column(c).to_numpy() for c in ("kind", "key", "n", "value")])
+            if sum(len(x[0]) for x in held) >= most:
+                yield rows()
+                held.clear()
+        if held:
+            yield rows()
+
+    schema = pa.schema([("shard", pa.int32()), ("n", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary()), ("weights", pa.binary())])
+    return entries.mapInArrow(pack, _ENTRIES)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -333,7 +368,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def answer(requests: pa.Table, table: pa.Table) -> pa.Table:
         m, rows = shared.value, []
-        keys, counts, values = (table.column(c).to_numpy() for c in ("key", "n", "value"))
+        parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))] + [
+            (_unpack(r["keys"], r["n"], np.int64), _unpack(r["counts"], r["n"], np.int64),
+             np.frombuffer(pa.decompress(r["weights"], 8 * r["n"], codec="zstd", asbytes=True))) for r in table.to_pylist()]
+        keys, counts, values = (np.concatenate(x) for x in zip(*parts))
         # A word's count and its weight as a history are rows of their own.
         keys, place = np.unique(keys, return_inverse=True)
         counts, values = np.bincount(place, counts, len(keys)).astype(np.int64), np.bincount(place, values, len(keys))
@@ -373,6 +411,5 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     entries = (counts.selectExpr("cast(pair as int) as kind", "key", "n", "0D as value")
                .union(corrections.where("history is not null").selectExpr("0 as kind", "history", "0L as n", "backoff"))
                .union(corrections.selectExpr("2 as kind", "key", "0L as n", "value")))
-    table = entries.select((3 * F.pmod("key", F.lit(shards)) + F.col("kind")).cast("int").alias("shard"), "key", "n", "value")
-    answers = asked.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(answer, _SUMS)
+    answers = asked.groupBy("shard").cogroup(_packed(entries, shards).groupBy("shard")).applyInArrow(answer, _SUMS)
     return answers.groupBy("block").applyInArrow(combine, "doc_id long, n_tokens long, n_known long, base_score double, score double")
