@@ -31,6 +31,9 @@ HASHES = {"full": row_hash_full, "route": row_hash_route}
 # The month in a monthly file name such as 'yellow_tripdata_2019-01.csv'.
 MONTH_IN_NAME = re.compile(r"_(\d{4})-(\d{2})\.")
 
+# Up to this many row hashes are broadcast, about 100 MB in each executor; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
+
 
 # ---------------------------------------------------------------- months and files
 
@@ -127,17 +130,46 @@ def rows_to_insert(spark: SparkSession, table: str, batch: DataFrame, key: str =
     if _is_empty(spark, table, partitioned=prune_on is not None):
         # Nothing stored yet: every batch row is new.
         return batch.select(*target.columns)
-    existing = target
-    if prune_on is not None:
-        source = touched if touched is not None else batch
-        values = [r[0] for r in source.select(prune_on).distinct().collect()]
-        present = [v for v in values if v is not None]
-        cond = F.col(prune_on).isin(present) if present else F.lit(False)
-        if len(present) < len(values):
-            cond = cond | F.col(prune_on).isNull()
-        existing = existing.filter(cond)
-    # The key alone decides: a NULL partition value equals no other.
-    return batch.join(existing.select(key), key, "left_anti").select(*target.columns)
+    if prune_on is None:
+        return batch.join(target.select(key), key, "left_anti").select(*target.columns)
+    source = touched if touched is not None else batch
+    rows = {value: n for value, n in source.groupBy(prune_on).count().collect()}
+    new, few = batch, []
+    if touched is None and not buckets and _may_broadcast(spark):
+        few = _values_with_few_rows(rows)
+    if many := [value for value in rows if value not in few]:
+        # The key alone decides: a NULL partition value equals no other.
+        new = new.join(target.filter(_is_any(prune_on, many)).select(key), key, "left_anti")
+    if few:
+        # A month's file has a few trips in nearly every partition.  Their keys go to the
+        # stored rows, so that the history does not move with each load.
+        keys = batch.filter(_is_any(prune_on, few)).select(key)
+        known = target.filter(_is_any(prune_on, few)).select(key).join(F.broadcast(keys), key, "left_semi")
+        new = new.join(F.broadcast(known.distinct()), key, "left_anti")
+    return new.select(*target.columns)
+
+
+def _may_broadcast(spark: SparkSession) -> bool:
+    """Whether the session lets Spark broadcast tables at all."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
+def _values_with_few_rows(rows: dict) -> list:
+    """The values with the fewest rows, as long as they have ``BROADCAST_KEYS`` rows or fewer in all."""
+    few, total = [], 0
+    for value, n in sorted(rows.items(), key=lambda item: item[1]):
+        total += n
+        if total > BROADCAST_KEYS:
+            break
+        few.append(value)
+    return few
+
+
+def _is_any(column: str, values: list) -> F.Column:
+    """Whether ``column`` has one of the values, of which one may be NULL."""
+    present = [v for v in values if v is not None]
+    found = F.col(column).isin(present) if present else F.lit(False)
+    return found | F.col(column).isNull() if len(present) < len(values) else found
 
 
 def merge_insert_new(spark: SparkSession, table: str, batch: DataFrame, key: str = "unique_row_id",

@@ -4,7 +4,9 @@ stores what month-by-month loads store, and the route hash ignores fares."""
 import datetime as dt
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from farebox.plans import ingest
 from farebox.plans.ingest import Loader, earliest_file_rows, month_range, rows_to_insert, stamp_lineage
 from farebox.schemas import YELLOW
 from farebox.workspace import Workspace
@@ -115,3 +117,43 @@ def test_bucketed_history_is_not_shuffled(spark):
             assert new.count() == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def _exchanged(df) -> list[str]:
+    """The lines of the plan that move rows to other tasks by a hash."""
+    return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines()
+            if "Exchange hashpartitioning" in line]
+
+
+def test_a_month_with_few_old_trips_does_not_move_the_history(spark):
+    trips = _trips(spark)
+    loader = Loader(spark, YELLOW, Workspace(spark, "t-few"))
+    loader.load_month(trips, 2019, 1)
+    stored = spark.table(loader.table)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # every table counts as large
+    try:
+        new = rows_to_insert(spark, loader.table, stored, prune_on="pickup_month")
+        # Only the ids found in both are made distinct by a shuffle.
+        assert "SortMergeJoin" not in new._jdf.queryExecution().executedPlan().toString()
+        assert len(_exchanged(new)) == 1 and new.count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_merge_is_the_same_for_few_and_many_rows_of_a_partition(spark, monkeypatch):
+    # Made-up trips of January and, with a pickup a month later, of February.
+    trips = _trips(spark)
+    later = trips.withColumn("tpep_pickup_datetime", F.expr("tpep_pickup_datetime + INTERVAL 31 DAYS"))
+    undated = trips.withColumn("tpep_pickup_datetime", F.lit(None))
+    trips = trips.unionByName(later.filter("VendorID = '2'")).unionByName(undated)
+    found = []
+    for limit in (0, 4, 1_000_000):
+        monkeypatch.setattr(ingest, "BROADCAST_KEYS", limit)
+        loader = Loader(spark, YELLOW, Workspace(spark, "t-limits"))
+        for month in (1, 2, 3, 2):
+            loader.load_month(trips, 2019, month)
+        found.append(_rows(loader.stored()))
+    whole = Loader(spark, YELLOW, Workspace(spark, "t-limits"))
+    whole.backfill(trips, (2019, 1), (2019, 3))
+    assert found[0] == found[1] == found[2] == _rows(whole.stored())
