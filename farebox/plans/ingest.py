@@ -190,7 +190,12 @@ def merge_insert_new(spark: SparkSession, table: str, batch: DataFrame, key: str
     if prune_on is not None and not buckets:
         # One writer per touched partition, split again by adaptive execution
         # where a partition is large, so each load adds few, well-sized files.
-        new = new.hint("rebalance", prune_on)
+        if key == "unique_row_id" and dict(new.dtypes)[key] == "string":
+            # A hex digest moves as its bytes, half as long.
+            new = (new.withColumn(key, F.unhex(key)).hint("rebalance", prune_on)
+                      .withColumn(key, F.lower(F.hex(key))))
+        else:
+            new = new.hint("rebalance", prune_on)
     new.write.insertInto(table)
 
 
@@ -256,8 +261,9 @@ class Loader:
         rows = rows.select(*self.service.column_names, "source_file", order.alias("_order"))
         stamped = stamp_lineage(rows, self.service, self.hash_kind, "_order")
         touched = rows.select(self._partition_value().alias(self.partition[0]))
-        merge_insert_new(self.spark, self.table, self._typed(earliest_file_rows(stamped, order=F.col("_order"))),
-                         prune_on=self.partition[0], touched=touched, buckets=self.buckets)
+        first = earliest_file_rows(stamped, order=F.col("_order"), store=self.ws.path(f"{self.service.name}_repeats"))
+        merge_insert_new(self.spark, self.table, self._typed(first), prune_on=self.partition[0], touched=touched,
+                         buckets=self.buckets)
 
     def stored(self) -> DataFrame:
         """The loaded table, without the partition column."""
@@ -273,19 +279,26 @@ def file_order(file_column: str = "filename") -> F.Column:
              .otherwise(F.replace(month, F.lit("-"), F.lit("")).cast("int")))
 
 
-def earliest_file_rows(stamped: DataFrame, key: str = "unique_row_id",
-                       file_column: str = "filename", order: F.Column | None = None) -> DataFrame:
-    """Every row of the earliest file that holds each key: by the month in its
-    name, or by ``order``, a number for each file.
+def earliest_file_rows(stamped: DataFrame, file_column: str = "filename", order: F.Column | None = None,
+                       store: str | None = None) -> DataFrame:
+    """Every row of the earliest file that holds each ``unique_row_id``: by the
+    month in its name, or by ``order``, a number for each file.
 
-    The per-key minimum is an integer, so it is a hash aggregate combined
-    map-side: a key repeated across many rows costs one row per task in the
-    shuffle."""
+    Few ids are in several files.  With ``store``, a folder to keep those ids in, they are
+    worked out first and sent to the rows, so that whole rows do not move to be compared."""
+    key = "unique_row_id"
+    digest = F.unhex(key) if dict(stamped.dtypes)[key] == "string" else F.col(key)
     ordered = stamped.withColumn("_order", file_order(file_column) if order is None else order)
-    first = ordered.groupBy(key).agg(F.min("_order").alias("_first"))
-    # No row's order is below its key's minimum, so this join needs the key alone.
-    return (ordered.join(first, (ordered[key] == first[key]) & (ordered["_order"] <= first["_first"]),
-                         "left_semi").drop("_order"))
+    repeated = (ordered.groupBy(digest.alias("_id"))
+                       .agg(F.min("_order").alias("_first"), F.max("_order").alias("_last"))
+                       .filter(F.col("_last") > F.col("_first")).drop("_last"))
+    if store:
+        repeated.write.mode("overwrite").parquet(store)
+        repeated = stamped.sparkSession.read.parquet(store)
+        if repeated.count() <= BROADCAST_KEYS:
+            repeated = F.broadcast(repeated)
+    return (ordered.join(repeated, (digest == F.col("_id")) & (F.col("_order") > F.col("_first")), "left_anti")
+                   .drop("_order"))
 
 
 def rows_by_file_pattern(loaded: DataFrame, pattern: str = "2020") -> DataFrame:

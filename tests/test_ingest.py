@@ -157,3 +157,15 @@ def test_merge_is_the_same_for_few_and_many_rows_of_a_partition(spark, monkeypat
     whole = Loader(spark, YELLOW, Workspace(spark, "t-limits"))
     whole.backfill(trips, (2019, 1), (2019, 3))
     assert found[0] == found[1] == found[2] == _rows(whole.stored())
+
+
+def test_backfill_compares_ids_without_moving_rows(spark):
+    stamped = stamp_lineage(_trips(spark), YELLOW)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")  # every table counts as large
+    try:
+        kept = earliest_file_rows(stamped, store=Workspace(spark, "t-repeats").path("repeats"))
+        assert not _exchanged(kept)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert _rows(kept) == _rows(earliest_file_rows(stamped))
