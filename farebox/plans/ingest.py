@@ -92,7 +92,8 @@ def ensure_table(spark: SparkSession, table: str, path: str, columns,
                  bucket_by: tuple[str, int] | None = None) -> None:
     """Creates a typed Parquet table with column descriptions if it is absent.
 
-    ``bucket_by`` is a column and a number of buckets that its rows are hashed to."""
+    ``bucket_by`` is a column and a number of buckets that its rows are hashed to.
+    Zstandard stores a hex digest in about half the bytes of its text."""
     def ddl(cols):
         return ", ".join(f"`{n}` {t.simpleString()} COMMENT '{c.replace(chr(39), '')}'"
                          for n, t, c in cols)
@@ -100,8 +101,8 @@ def ensure_table(spark: SparkSession, table: str, path: str, columns,
     part = f" PARTITIONED BY ({', '.join(n for n, _, _ in partition_by)})" if partition_by else ""
     if bucket_by:
         part += f" CLUSTERED BY ({bucket_by[0]}) INTO {bucket_by[1]} BUCKETS"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(all_cols)}) USING parquet{part} "
-              f"LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(all_cols)}) USING parquet "
+              f"OPTIONS (compression 'zstd'){part} LOCATION '{path}'")
 
 
 def reload_staging(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:

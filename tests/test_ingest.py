@@ -2,7 +2,9 @@
 stores what month-by-month loads store, and the route hash ignores fares."""
 
 import datetime as dt
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -169,3 +171,16 @@ def test_backfill_compares_ids_without_moving_rows(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert _rows(kept) == _rows(earliest_file_rows(stamped))
+
+
+def test_stored_ids_take_about_half_their_text(spark, tmp_path):
+    # Made-up trips: one row repeated with other fares, so that every id is new.
+    trips = _trips(spark).limit(1).crossJoin(spark.range(5000)).withColumn("fare_amount", F.col("id") / 4).drop("id")
+    ws = Workspace(spark, "t-size", str(tmp_path))
+    loader = Loader(spark, YELLOW, ws)
+    loader.load_month(trips, 2019, 1)
+    for table in ("yellow_tripdata",):
+        groups = [pq.ParquetFile(f).metadata.row_group(0) for f in Path(ws.root, table).rglob("*.parquet")]
+        ids = [g.column(i) for g in groups for i in range(g.num_columns) if g.column(i).path_in_schema == "unique_row_id"]
+        assert sum(g.num_rows for g in groups) == 5000
+        assert sum(c.total_compressed_size for c in ids) < 5000 * 22
