@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farebox.plans import ingest
 from farebox.plans.ingest import Loader, earliest_file_rows, month_range, rows_to_insert, stamp_lineage
 from farebox.schemas import YELLOW
+from farebox.sinks.tables import write_table
 from farebox.workspace import Workspace
 
 
@@ -179,7 +180,8 @@ def test_stored_ids_take_about_half_their_text(spark, tmp_path):
     ws = Workspace(spark, "t-size", str(tmp_path))
     loader = Loader(spark, YELLOW, ws)
     loader.load_month(trips, 2019, 1)
-    for table in ("yellow_tripdata",):
+    write_table(loader.stored(), ws, "copy", register=False)
+    for table in ("yellow_tripdata", "copy"):
         groups = [pq.ParquetFile(f).metadata.row_group(0) for f in Path(ws.root, table).rglob("*.parquet")]
         ids = [g.column(i) for g in groups for i in range(g.num_columns) if g.column(i).path_in_schema == "unique_row_id"]
         assert sum(g.num_rows for g in groups) == 5000
