@@ -14,6 +14,7 @@ files one by one in calendar order stores.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,7 +170,11 @@ def _values_with_few_rows(rows: dict) -> list:
 def _is_any(column: str, values: list) -> F.Column:
     """Whether ``column`` has one of the values, of which one may be NULL."""
     present = [v for v in values if v is not None]
-    found = F.col(column).isin(present) if present else F.lit(False)
+    if present and all(type(v) is dt.date for v in present):
+        # A column object for each of a thousand dates takes seconds to make, one text does not.
+        found = F.expr(f"`{column}` IN ({', '.join(f"DATE'{v}'" for v in present)})")
+    else:
+        found = F.col(column).isin(present) if present else F.lit(False)
     return found | F.col(column).isNull() if len(present) < len(values) else found
 
 

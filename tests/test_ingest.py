@@ -186,3 +186,14 @@ def test_stored_ids_take_about_half_their_text(spark, tmp_path):
         ids = [g.column(i) for g in groups for i in range(g.num_columns) if g.column(i).path_in_schema == "unique_row_id"]
         assert sum(g.num_rows for g in groups) == 5000
         assert sum(c.total_compressed_size for c in ids) < 5000 * 22
+
+
+def test_a_choice_of_many_dates_is_made_at_once(spark, monkeypatch):
+    days = [dt.date(2019, 1, 1) + dt.timedelta(days=n) for n in range(1000)]
+    rows = spark.createDataFrame([(days[0],), (days[-1],), (dt.date(2018, 1, 1),), (None,)], "day date")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **b: (calls.append(1), send(*a, **b))[1])
+    with_null, dated = ingest._is_any("day", [*days, None]), ingest._is_any("day", days)
+    assert 0 < len(calls) < 100  # not some for each date
+    assert (rows.filter(with_null).count(), rows.filter(dated).count()) == (3, 2)
