@@ -6,21 +6,23 @@ unigram model, so every distribution sums to one.  Words never seen are one
 class, which gets what the discounted unigrams leave.
 
 ``log p(w | v)`` is ``log a(v) + log p(w)``, plus a correction where the bigram was
-seen.  Words and bigrams that make up a millionth of the tokens or more, which
-are a million at most, are known to every worker.  All others stay in tables on
-shared storage, with the backoff weights of rare histories and the corrections of
-their bigrams, both worked out once in training: texts send their keys to the parts
-of the tables, which send back sums per text.  As every such key is rare, no part has
-a hot key.
+seen.  The most frequent words and bigrams, a million of each at most, are known to
+every worker.  All others stay in tables on shared storage.  Bigrams of frequent words
+are numbers, counted and stored in packed parts; those with a rare word are few, and
+their corrections are worked out once in training, with the backoff weights of rare
+histories.  Texts send their keys to the parts of the tables, which send back sums per
+text.  As every such key is rare, no part has a hot key.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -29,14 +31,15 @@ from farebox.workspace import Workspace
 
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-#: Share of all tokens from which a word or bigram is known to every worker.
-FREQUENT = 1e-6
+#: Share of all tokens from which a word or bigram may be known to every worker, and how many are at most.
+FREQUENT, KNOWN = 1e-8, 1_000_000
 #: Tokens of the training texts for each part of the tables that one task holds.
-PART_TOKENS = 8_000_000
+PART_TOKENS = 4_000_000
 END, START = np.uint64(1), np.uint64(2)
 
 _SUMS = "block long, ids array<long>, tokens array<long>, place array<int>, known array<long>, base array<double>, score array<double>"
 _REQUESTS = f"{_SUMS}, shard int, n int, keys binary, places binary"
+_PAIRS = "shard int, n int, keys binary, counts binary"
 _ENTRIES = "shard int, n int, keys binary, counts binary, weights binary"
 
 
@@ -54,7 +57,10 @@ class Model:
     backoff: np.ndarray         # log10 of a(v) by number
     pairs: np.ndarray           # sorted frequent bigrams, and their counts
     pair_counts: np.ndarray
-    table: str                  # key, n, pair: words, and bigrams of frequent words
+    least: int                  # count from which words are known to every worker
+    shards: int                 # parts of the tables
+    unigrams: str               # key, n: all words
+    bigrams: str                # all bigrams of frequent words, one packed row for each part
     corrections: str            # key, value: bigrams with a rare word; once for each rare history also itself and its backoff
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
@@ -67,6 +73,11 @@ class Model:
     def pair_probability(self, history: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return self.pair_discounts[np.minimum(counts, DISCOUNTED + 1)] * counts / (self.counts[history] + 1)
 
+    def shard(self, keys: np.ndarray) -> np.ndarray:
+        """The part of each bigram. A history's bigrams share one, or several in proportion to its count."""
+        history, word = np.divmod(keys, len(self.words) + 1)
+        return (history + word % (1 + 4 * self.shards * self.counts[history] // self.tokens)) % self.shards
+
     def correction(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """What a seen bigram adds to the backed-off log10 probability."""
         history, word = np.divmod(keys, len(self.words) + 1)
@@ -101,7 +112,10 @@ def number_of(vocabulary: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Each token's place in the sorted vocabulary, or -1."""
     if not len(vocabulary):
         return np.full(len(tokens), -1)
-    place = np.searchsorted(vocabulary, tokens)
+    # Ascending lookups are several times as fast in a large vocabulary.
+    by = np.argsort(tokens)
+    place = np.empty(len(tokens), np.int64)
+    place[by] = np.searchsorted(vocabulary, tokens[by])
     place[place == len(vocabulary)] = 0
     return np.where(vocabulary[place] == tokens, place, -1)
 
@@ -127,13 +141,13 @@ def pair_hashes(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))).view(np.int64)
 
 
-def _count_open(docs: DataFrame, vocabulary) -> DataFrame:
+def _count_open(docs: DataFrame, shared) -> DataFrame:
     """The bigrams with a rare word. They meet under that word, the second if both are rare."""
     def count(batches):
         for block in text_blocks(batches):
             tokens, bounds = token_hashes(block.column("text"))
-            number = number_of(vocabulary.value, tokens)
-            place, history, hashes = open_pairs(tokens, bounds, bigram_keys(vocabulary.value, number, bounds)[1])
+            number = number_of(shared.value.words, tokens)
+            place, history, hashes = open_pairs(tokens, bounds, bigram_keys(shared.value.words, number, bounds)[1])
             _, own, n = np.unique(hashes, return_index=True, return_counts=True)
             word, history, last = tokens[place[own]], history[own], number[place[own]] < 0
             rare, other = np.where(last, word, history), np.where(last, history, word)
@@ -183,78 +197,131 @@ def _corrections(weighed: DataFrame, model: Model) -> DataFrame:
                                       "if(place = 1, history, null) as history", "if(place = 1, backoff, null) as backoff"))
 
 
-def _counted(docs: DataFrame, keys_of) -> DataFrame:
-    """``key`` and ``n`` over all texts; a task sums what it can hold before the shuffle."""
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, with the sums of their counts."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    by = np.argsort(keys, kind="stable")
+    keys, counts = keys[by], counts[by]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def _partial_counts(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Keys of a task's texts and their counts, summed over as much as it can hold."""
+    held, size = [], 0
+    for block in text_blocks(batches):
+        held.append(np.unique(keys_of(block.column("text")), return_counts=True))
+        size += len(held[-1][0])
+        if size > 4_000_000:
+            yield _summed(*zip(*held))
+            held, size = [], 0
+    if held:
+        yield _summed(*zip(*held))
+
+
+def _count_words(docs: DataFrame) -> DataFrame:
     def count(batches):
-        held, size = [], 0
+        for keys, counts in _partial_counts(batches, lambda text: token_hashes(text)[0].view(np.int64)):
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
 
-        def summed():
-            keys, counts = (np.concatenate(x) for x in zip(*held))
-            keys, inverse = np.unique(keys, return_inverse=True)
-            counts = np.bincount(inverse, counts).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _count_pairs(docs: DataFrame, shared) -> DataFrame:
+    """All bigrams of frequent words, one packed row for each part."""
+    schema = pa.schema([("shard", pa.int32()), ("n", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+
+    def packed(shard: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+        return {"shard": shard, "n": len(keys), "keys": _pack_sorted(keys), "counts": _pack(counts)}
+
+    def pairs_of(text):
+        m = shared.value
+        tokens, bounds = token_hashes(text)
+        keys = bigram_keys(m.words, number_of(m.words, tokens), bounds)[1]
+        return keys[keys >= 0]
+
+    def count(batches):
+        for keys, counts in _partial_counts(batches, pairs_of):
+            rows = [packed(shard, keys[own], counts[own]) for shard, own in _dealt(keys, shared.value.shard(keys))]
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    def merge(parts: pa.Table) -> pa.Table:
+        rows = parts.to_pylist()
+        return pa.Table.from_pylist([packed(rows[0]["shard"], *_summed(*zip(*map(_pairs, rows))))], schema=schema)
+
+    return docs.select("text").mapInArrow(count, _PAIRS).groupBy("shard").applyInArrow(merge, _PAIRS)
 
-        for block in text_blocks(batches):
-            held.append(np.unique(keys_of(block.column("text")), return_counts=True))
-            size += len(held[-1][0])
-            if size > 4_000_000:
-                yield summed()
-                held, size = [], 0
-        if held:
-            yield summed()
 
-    return (docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of a packed row."""
+    return _unpack_sorted(row["keys"], row["n"]), _unpack(row["counts"], row["n"], np.int64)
+
+
+def _from_pairs(packed: DataFrame, columns_of, schema: str) -> DataFrame:
+    """Columns made from the keys and counts of each packed row; ``schema`` names them."""
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def rows(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns_of(*_pairs(row)))], names)
+
+    return packed.mapInArrow(rows, schema)
+
+
+def _least(of_counts: dict[int, int], tokens: int) -> int:
+    """The count from which keys are known to every worker."""
+    least, known = max(of_counts, default=0) + 1, 0
+    for n in sorted(of_counts, reverse=True):
+        known += of_counts[n]
+        if known > KNOWN or n < FREQUENT * tokens:
+            break
+        least = n
+    return least
 
 
 def train(docs: DataFrame) -> Model:
     """Counts the words and bigrams of every ``text``; NULL is empty text, which is one end."""
     spark = docs.sparkSession
     space = Workspace(spark, "language-model")
-    table = space.path("counts")
-
-    def of_counts(rows: DataFrame) -> dict[int, int]:
-        return {r["n"]: r["count"] for r in rows.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()}
 
-    def frequent(rows: DataFrame, tokens: int) -> tuple[np.ndarray, np.ndarray]:
-        found = rows.where(F.col("n") >= FREQUENT * tokens).select("key", "n").toArrow()
-        return found.column("key").to_numpy(), found.column("n").to_numpy()
+    def of_counts(rows: DataFrame, types: str = "1") -> dict[int, int]:
+        """How many keys have each count; different counts are few, as they add up to the tokens."""
+        found = rows.groupBy("n").agg(F.expr(f"sum({types})").alias("types")).toArrow()
+        return dict(zip(found.column("n").to_pylist(), found.column("types").to_pylist()))
 
-    _counted(docs, lambda text: token_hashes(text)[0].view(np.int64)).write.parquet(f"{table}/pair=0")
-    unigrams = spark.read.parquet(f"{table}/pair=0")
+    _count_words(docs).write.parquet(space.path("words"))
+    unigrams = spark.read.parquet(space.path("words"))
     total = unigrams.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"),
                          F.coalesce(F.max(F.when(F.col("key") == int(END), F.col("n"))), F.lit(0)).alias("texts")).first()
-    keys, counts = frequent(unigrams, total["n"])
-    by = np.argsort(keys.view(np.uint64))
-    vocabulary, counts = keys.view(np.uint64)[by], np.r_[counts[by], total["texts"]].astype(np.int64)
     word_discounts = discounts(numbers := of_counts(unigrams))
+    least = _least(numbers, total["n"])
+    found = unigrams.where(F.col("n") >= least).select("key", "n").toArrow()
+    keys, counts = found.column("key").to_numpy().view(np.uint64), found.column("n").to_numpy()
+    by = np.argsort(keys)
+    vocabulary, counts = keys[by], np.r_[counts[by], total["texts"]].astype(np.int64)
     lost = sum(n * r * (1 - word_discounts[r]) for r, n in numbers.items() if r <= DISCOUNTED)
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total["n"] // PART_TOKENS)
     model = Model(total["n"], total["v"], vocabulary, counts, word_discounts, np.ones(DISCOUNTED + 2), (lost + 1) / (total["n"] + 1),
-                  np.zeros(len(counts)), np.zeros(0, np.int64), np.zeros(0, np.int64), table, space.path("corrections"))
-    known = spark.sparkContext.broadcast(vocabulary)
-
-    def pairs_of(text):
-        tokens, bounds = token_hashes(text)
-        keys = bigram_keys(known.value, number_of(known.value, tokens), bounds)[1]
-        return keys[keys >= 0]
-
-    _counted(docs, pairs_of).write.parquet(f"{table}/pair=1")
-    bigrams = spark.read.parquet(f"{table}/pair=1")
+                  np.zeros(len(counts)), np.zeros(0, np.int64), np.zeros(0, np.int64), least, shards,
+                  space.path("words"), space.path("bigrams"), space.path("corrections"))
+    known = spark.sparkContext.broadcast(model)
+    _count_pairs(docs, known).write.parquet(model.bigrams)
+    bigrams = spark.read.parquet(model.bigrams)
     _count_open(docs, known).write.parquet(space.path("rare-bigrams"))
     rare = spark.read.parquet(space.path("rare-bigrams"))
-    model.pair_discounts = discounts(of_counts(bigrams.select("n").union(rare.select("n"))))
+    numbers = of_counts(_from_pairs(bigrams, lambda keys, n: np.unique(n, return_counts=True), "n long, types long"), "types")
+    model.pair_discounts = discounts(Counter(numbers) + Counter(of_counts(rare)))
+    least = _least(numbers, total["n"])
     shared = spark.sparkContext.broadcast(model)
 
-    def masses(batches):
+    def masses(keys, n):
         m = shared.value
-        seen, backed_off = np.zeros(len(m.counts)), np.zeros(len(m.counts))
-        for batch in batches:
-            history, word = np.divmod(batch.column("key").to_numpy(), len(m.words) + 1)
-            seen += np.bincount(history, m.pair_probability(history, batch.column("n").to_numpy()), len(seen))
-            backed_off += np.bincount(history, m.word_probability(m.counts[word]), len(seen))
-        some = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(seen[some]), pa.array(backed_off[some])], ["v", "seen", "backed"])
+        history, word = np.divmod(keys, len(m.words) + 1)
+        first = np.flatnonzero(np.r_[True, history[1:] != history[:-1]][:len(keys)])
+        return history[first], *(np.add.reduceat(x, first) for x in (m.pair_probability(history, n), m.word_probability(m.counts[word])))
 
-    mass = (bigrams.select("key", "n").mapInArrow(masses, "v long, seen double, backed double")
+    mass = (_from_pairs(bigrams, masses, "v long, seen double, backed double")
             .groupBy("v").agg(F.sum("seen").alias("seen"), F.sum("backed").alias("backed")).toArrow())
     more = (_weighed(rare, shared).where("number >= 0").groupBy("number")
             .agg(F.sum("seen").alias("seen"), F.sum("backed").alias("backed")).toArrow())
@@ -265,21 +332,34 @@ def train(docs: DataFrame) -> Model:
     left[v] -= more.column("seen").to_numpy() / (model.counts[v] + 1)
     backed_off[v] -= more.column("backed").to_numpy()
     model.backoff = np.log10(left / backed_off)
-    keys, counts = frequent(bigrams, total["n"])
+    found = _from_pairs(bigrams, lambda keys, n: (keys[n >= least], n[n >= least]), "key long, n long").toArrow()
+    keys, counts = found.column("key").to_numpy(), found.column("n").to_numpy()
     model.pairs, model.pair_counts = keys[np.argsort(keys)], counts[np.argsort(keys)]
     _corrections(_weighed(rare, spark.sparkContext.broadcast(model)), model).write.parquet(model.corrections)
     return model
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return pa.compress(np.diff(values, prepend=values.dtype.type(0)).tobytes(), codec="zstd", asbytes=True)
+    """Compressed with the first bytes of all values together, then the second ones, and so on."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, n: int, kind: type) -> np.ndarray:
-    return np.cumsum(np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind), dtype=kind)
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, n * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).reshape(n)
+
+
+def _pack_sorted(values: np.ndarray) -> bytes:
+    return _pack(np.diff(values, prepend=values.dtype.type(0)))
 
 
-def _requests(model: Model, block: pa.RecordBatch, number: int, shards: int) -> Iterator[dict]:
+def _unpack_sorted(data: bytes, n: int) -> np.ndarray:
+    return np.cumsum(_unpack(data, n, np.int64), dtype=np.int64)
+
+
+def _requests(model: Model, block: pa.RecordBatch, number: int) -> Iterator[dict]:
     """One row with what the frequent part says of a block's texts, which any shard passes on, then one for
     each shard with open keys."""
     tokens, bounds = token_hashes(block.column("text"))
@@ -296,20 +376,20 @@ def _requests(model: Model, block: pa.RecordBatch, number: int, shards: int) ->
     met = place >= 0
     score += np.bincount(row[met], model.correction(keys[met], model.pair_counts[place[met]]), n)
     yield {"block": number, "ids": block.column("doc_id").to_pylist(), "tokens": np.diff(bounds), "place": np.arange(n),
-           "known": np.bincount(row[frequent], minlength=n), "base": base, "score": score, "shard": 3 * (number % shards)}
+           "known": np.bincount(row[frequent], minlength=n), "base": base, "score": score, "shard": 3 * (number % model.shards)}
     rare_pair = (keys >= 0) & ~met
     place, _, hashes = open_pairs(tokens, bounds, keys)
     for kind, own, values in ((0, row[~frequent], tokens[~frequent].view(np.int64)), (1, row[rare_pair], keys[rare_pair]),
                               (2, row[place], hashes)):
-        for shard, some in _dealt(values, shards):
+        for shard, some in _dealt(values, model.shard(values) if kind == 1 else values % model.shards):
             yield {"block": number, "shard": 3 * shard + kind, "n": len(some),
-                   "keys": _pack(values[some]), "places": _pack(own[some].astype(np.int32))}
+                   "keys": _pack_sorted(values[some]), "places": _pack(own[some].astype(np.int32))}
 
 
-def _dealt(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+def _dealt(keys: np.ndarray, shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that keys fall to, and their places in ascending order of the keys."""
-    shard = keys % shards
-    by = np.lexsort((keys, shard))
+    by = np.argsort(keys)
+    by = by[np.argsort(shard[by].astype(np.uint16 if shard.max(initial=0) < 1 << 16 else np.int64), kind="stable")]
     shard = shard[by]
     cuts = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]][:len(shard)])
     for a, b in zip(cuts, np.r_[cuts[1:], len(shard)]):
@@ -324,11 +404,11 @@ def _packed(entries: DataFrame, shards: int, most: int = 1_000_000) -> DataFrame
         def rows():
             kind, key, n, value = (np.concatenate(x) for x in zip(*held))
             found = []
-            for k in range(3):
+            for k in (0, 2):
                 own = np.flatnonzero(kind == k)
-                for shard, some in _dealt(key[own], shards):
+                for shard, some in _dealt(key[own], key[own] % shards):
                     some = own[some]
-                    found.append({"shard": 3 * shard + k, "n": len(some), "keys": _pack(key[some]),
+                    found.append({"shard": 3 * shard + k, "n": len(some), "keys": _pack_sorted(key[some]),
                                   "counts": _pack(n[some]), "weights": pa.compress(value[some].tobytes(), codec="zstd", asbytes=True)})
             return pa.RecordBatch.from_pylist(found, schema=schema)
 
@@ -353,12 +433,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), model.tokens // PART_TOKENS)
     shared = spark.sparkContext.broadcast(model)
 
     def ask(batches):
         for number, block in enumerate(text_blocks(batches)):
-            rows = list(_requests(shared.value, block, (number << 32) + TaskContext.get().partitionId(), shards))
+            rows = list(_requests(shared.value, block, (number << 32) + TaskContext.get().partitionId()))
             yield pa.RecordBatch.from_pylist(rows, schema=request_schema)
 
     lists = {"ids": pa.int64(), "tokens": pa.int64(), "place": pa.int32(), "known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
@@ -369,47 +448,51 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     def answer(requests: pa.Table, table: pa.Table) -> pa.Table:
         m, rows = shared.value, []
         parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))] + [
-            (_unpack(r["keys"], r["n"], np.int64), _unpack(r["counts"], r["n"], np.int64),
-             np.frombuffer(pa.decompress(r["weights"], 8 * r["n"], codec="zstd", asbytes=True))) for r in table.to_pylist()]
+            (*_pairs(r), np.frombuffer(pa.decompress(r["weights"], 8 * r["n"], codec="zstd", asbytes=True)) if r["weights"] else np.zeros(0))
+            for r in table.to_pylist()]
         keys, counts, values = (np.concatenate(x) for x in zip(*parts))
-        # A word's count and its weight as a history are rows of their own.
-        keys, place = np.unique(keys, return_inverse=True)
-        counts, values = np.bincount(place, counts, len(keys)).astype(np.int64), np.bincount(place, values, len(keys))
+        if len(values):
+            # A word's count and its weight as a history are rows of their own.
+            keys, place = np.unique(keys, return_inverse=True)
+            counts, values = np.bincount(place, counts, len(keys)).astype(np.int64), np.bincount(place, values, len(keys))
         for r in requests.to_pylist():
             if r["ids"] is not None:
                 rows.append({name: r[name] for name, _ in sums})
                 continue
-            own, place = _unpack(r["keys"], r["n"], np.int64), _unpack(r["places"], r["n"], np.int32)
+            own, place = _unpack_sorted(r["keys"], r["n"]), _unpack(r["places"], r["n"], np.int32)
             found = number_of(keys, own)
             some, at = np.unique(place, return_inverse=True)
             met = found >= 0
             if r["shard"] % 3:
                 gain = m.correction(own[met], counts[found[met]]) if r["shard"] % 3 == 1 else values[found[met]]
-                value = np.bincount(at[met], gain, len(some))
-                known = base = np.zeros(len(some))
+                rows.append({"block": r["block"], "place": some, "score": np.bincount(at[met], gain, len(some))})
             else:
                 # Every word is also the history of what follows it.
                 n, backoff = np.zeros(len(own), np.int64), np.zeros(len(own))
                 n[met], backoff[met] = counts[found[met]], values[found[met]]
                 known, base, value = (np.bincount(at, x, len(some)) for x in (n > 0, m.base(n), np.log10(m.word_probability(n)) + backoff))
-            rows.append({"block": r["block"], "place": some, "known": known.astype(np.int64), "base": base, "score": value})
+                rows.append({"block": r["block"], "place": some, "known": known.astype(np.int64), "base": base, "score": value})
         return pa.Table.from_pylist(rows, schema=pa.schema(sums))
 
     def combine(parts: pa.Table) -> pa.Table:
-        rows = parts.to_pylist()
-        first = next(r for r in rows if r["ids"] is not None)
-        known, base, value = (np.zeros(len(first["ids"])) for _ in range(3))
-        for r in rows:
-            for total, name in ((known, "known"), (base, "base"), (value, "score")):
-                total[r["place"]] += r[name]
-        return pa.table([pa.array(first["ids"], pa.int64()), pa.array(first["tokens"], pa.int64()), pa.array(known.astype(np.int64)),
-                         pa.array(base), pa.array(value)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+        ids, tokens = (pc.list_flatten(parts.column(name)) for name in ("ids", "tokens"))
+
+        def total(rows: pa.Table, name: str) -> np.ndarray:
+            place, values = (pc.list_flatten(rows.column(c)).to_numpy() for c in ("place", name))
+            return np.bincount(place, values, len(ids))
+
+        # Bigrams add to the score only.
+        words = parts.filter(pc.is_valid(parts.column("known")))
+        return pa.table([ids, tokens, pa.array(total(words, "known").astype(np.int64)), pa.array(total(words, "base")),
+                         pa.array(total(parts, "score"))], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     # Only the rare keys are looked up here, and those of a shard meet its part of the tables.
-    counts = spark.read.parquet(model.table).where(F.col("n") < FREQUENT * model.tokens)
+    rare = spark.read.parquet(model.unigrams).where(F.col("n") < model.least)
     corrections = spark.read.parquet(model.corrections)
-    entries = (counts.selectExpr("cast(pair as int) as kind", "key", "n", "0D as value")
+    entries = (rare.selectExpr("0 as kind", "key", "n", "0D as value")
                .union(corrections.where("history is not null").selectExpr("0 as kind", "history", "0L as n", "backoff"))
                .union(corrections.selectExpr("2 as kind", "key", "0L as n", "value")))
-    answers = asked.groupBy("shard").cogroup(_packed(entries, shards).groupBy("shard")).applyInArrow(answer, _SUMS)
+    pairs = spark.read.parquet(model.bigrams).selectExpr("3 * shard + 1 as shard", "n", "keys", "counts", "cast(null as binary) as weights")
+    tables = _packed(entries, model.shards).union(pairs)
+    answers = asked.groupBy("shard").cogroup(tables.groupBy("shard")).applyInArrow(answer, _SUMS)
     return answers.groupBy("block").applyInArrow(combine, "doc_id long, n_tokens long, n_known long, base_score double, score double")
