@@ -29,6 +29,8 @@ _SPACE = ("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u
 _RUNS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: A text that holds one of these is split at whole runs of white space instead of at each space.
 _MIXED = [c + " " for c in _SPACE] + [" \n", "\n\n", " \0"]
+#: Bytes of text split into chunks at a time; as Python strings the chunks need many times as much.
+BLOCK_BYTES = 1 << 20
 #: Bytes of chunks and their ids that a worker remembers before it forgets them all.
 REMEMBERED = 48 << 20
 #: Bytes that Python needs for a remembered chunk beside its text and ids.
@@ -150,7 +152,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 1024) -> DataFram
         def table(rows):
             return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], schema=schema)
 
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=BLOCK_BYTES):
             rows = []
             texts = [t or "" for t in block.column("text").to_pylist()]
             for doc_id, ids in zip(block.column("doc_id").to_pylist(), encoder.encode(texts)):

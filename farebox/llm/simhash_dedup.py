@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, functions as F
 from farebox.llm.components import connected_components
 from farebox.llm.textblocks import LOWER, SPACED, flat, text_blocks, words
 
+#: Shingles whose hashes are unpacked into bits at a time, which bounds the memory of long texts.
+HASHES = 1 << 15
 #: Three groups of byte positions; see ``position_triples``.
 _GROUPS = ((0, 1, 2), (3, 4, 5), (6, 7))
 
@@ -44,24 +46,27 @@ def block_fingerprints(column: pa.Array, shingle: int, seed: int = 42) -> np.nda
     sizes = ends - starts
     # All words again, each with one space after it.
     at = np.cumsum(sizes + 1) - sizes - 1
-    joined = np.full(int(sizes.sum()) + len(sizes), 32, np.uint8)
-    joined[np.arange(int(sizes.sum())) + np.repeat(np.arange(len(sizes)), sizes)] = data[SPACED[data]]
+    inside = np.ones(int(sizes.sum()) + len(sizes), bool)
+    inside[at + sizes] = False
+    joined = np.full(len(inside), 32, np.uint8)
+    joined[inside] = data[SPACED[data]]
     counts = np.diff(first)
     n = np.where(counts >= shingle, counts - shingle + 1, np.minimum(counts, 1))
-    row = np.repeat(np.arange(len(n)), n)
-    begin = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-    last = np.minimum(begin + shingle, first[row + 1]) - 1
+    upto = np.cumsum(n)
     text, digest = joined.tobytes(), xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(text[a:b], seed) for a, b in zip(at[begin].tolist(), (at[last] + sizes[last]).tolist())),
-                         np.uint64, len(row))
-    result = np.zeros(len(n), np.uint64)
-    some = np.flatnonzero(n)
-    if len(some):
+    totals = np.zeros((len(n), 64), np.int64)
+    for low in range(0, int(n.sum()), HASHES):
+        own = np.arange(low, min(low + HASHES, int(upto[-1])))
+        row = np.searchsorted(upto, own, "right")
+        begin = first[row] + own - (upto - n)[row]
+        last = np.minimum(begin + shingle, first[row + 1]) - 1
+        hashes = np.fromiter((digest(text[a:b], seed) for a, b in zip(at[begin].tolist(), (at[last] + sizes[last]).tolist())),
+                             np.uint64, len(row))
         bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        totals = np.add.reduceat(bits, (np.cumsum(n) - n)[some], axis=0, dtype=np.int32)
-        over = (2 * totals > n[some, None]).astype(np.uint8)
-        result[some] = np.packbits(over, axis=1, bitorder="little").view(np.uint64).ravel()
-    return result
+        rows, heads = np.unique(row, return_index=True)
+        totals[rows] += np.add.reduceat(bits, heads, axis=0, dtype=np.int64)
+    over = (2 * totals > n[:, None]).astype(np.uint8)
+    return np.packbits(over, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:

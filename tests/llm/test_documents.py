@@ -4,9 +4,11 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from farebox.llm import decontaminate, imatch, katz, packing, simhash_dedup, toxicity, url_filter
@@ -35,6 +37,22 @@ def test_simhash_groups_match_all_pairs(documents, odd_texts):
     assert simhash_dedup.near_duplicates(documents([])).count() == 0
 
 
+def test_simhash_of_a_long_text_needs_little_memory():
+    words = [f"w{i % 150_000}" for i in range(200_000)]
+    texts = pa.array(["a b", " ".join(words), None, "a b c d e"])
+    tracemalloc.start()
+    try:
+        got = simhash_dedup.block_fingerprints(texts, shingle=4)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 250 * len(words)
+
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(words[i:i + 4]), 42) for i in range(len(words) - 3)], np.uint64)
+    want = sum(1 << bit for bit in range(64) if 2 * int((hashes >> np.uint64(bit) & np.uint64(1)).sum()) > len(hashes))
+    assert got.tolist()[1:3] == [want, 0]
+
+
 def test_any_four_equal_bytes_hold_a_posting():
     from itertools import combinations
     triples = [set(t) for t in simhash_dedup.position_triples()]
